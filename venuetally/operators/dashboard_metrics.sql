@@ -1,0 +1,28 @@
+-- Dashboard metrics: each city's newest batch, per place type the unfiltered
+-- total and the 4.5-filtered count, positive totals only, a 2-decimal
+-- percentage (halves away from zero) and a rank by the unrounded ratio.
+WITH h AS (
+    SELECT * FROM count_history
+    WHERE city IS NOT NULL AND ingestion_timestamp IS NOT NULL
+), newest AS (
+    SELECT city, max(ingestion_timestamp) AS ts FROM h GROUP BY city
+), sums AS (
+    SELECT h.city, h.place_type, max(h.ingestion_timestamp) AS ingestion_timestamp,
+           CAST(coalesce(sum(CASE WHEN rating_filter IS NULL THEN "count" ELSE 0 END), 0) AS BIGINT) AS total_count,
+           CAST(coalesce(sum(CASE WHEN rating_filter = CAST(4.5 AS DOUBLE) THEN "count" ELSE 0 END), 0) AS BIGINT) AS excellent_count
+    FROM h JOIN newest n ON h.city = n.city AND h.ingestion_timestamp = n.ts
+    GROUP BY h.city, h.place_type
+)
+SELECT city, place_type, ingestion_timestamp, total_count, excellent_count,
+       round(CAST(excellent_count AS DOUBLE) / total_count * 100 * 100) / 100 AS excellence_percentage,
+       make_timestamp(((ingestion_timestamp + 500000) // 1000000) * 1000) AS readable_timestamp,
+       CASE WHEN place_type = 'cafe' THEN 'Cafes'
+            WHEN place_type = 'restaurant' THEN 'Restaurants'
+            ELSE array_to_string(list_transform(range(1, length(place_type) + 1), lambda i:
+                 CASE WHEN i = 1 OR NOT regexp_matches(substr(place_type, i - 1, 1), '^[\p{L}\p{N}]$')
+                      THEN upper(substr(place_type, i, 1)) ELSE lower(substr(place_type, i, 1)) END), '')
+       END AS place_type_display,
+       CAST(rank() OVER (PARTITION BY place_type
+                         ORDER BY CAST(excellent_count AS DOUBLE) / total_count DESC) AS BIGINT) AS excellence_rank
+FROM sums
+WHERE total_count > 0
