@@ -27,7 +27,7 @@ def parse_document(text: Column) -> Column:
         (F.array_size(wrapped.try_cast("array<variant>")) == 2)
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_VALUE))
     )
-    return F.when(whole, F.try_variant_get(wrapped, "$[0]"))
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def as_object(v: Column) -> Column:
@@ -60,12 +60,12 @@ def clean_integer(v: Column) -> Column:
 
 def direct_count(resp: Column) -> Column:
     """The "count" member of a response object; SQL NULL when absent."""
-    return F.try_variant_get(resp, "$.count")
+    return F.try_variant_get(resp, "$.count", "variant")
 
 
 def first_insight(resp: Column) -> Column:
     """First element of a non-empty "insights" list; SQL NULL when absent."""
-    return F.try_variant_get(resp, "$.insights[0]")
+    return F.try_variant_get(resp, "$.insights[0]", "variant")
 
 
 def raw_count(resp: Column) -> Column:
@@ -73,7 +73,7 @@ def raw_count(resp: Column) -> Column:
     when null), else the "count" of the first "insights" element."""
     direct = direct_count(resp)
     return F.when(direct.isNotNull(), direct).otherwise(
-        F.try_variant_get(first_insight(resp), "$.count"))
+        F.try_variant_get(first_insight(resp), "$.count", "variant"))
 
 
 def response_count(resp: Column) -> Column:

@@ -71,11 +71,11 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 # --- parsing --------------------------------------------------------------
 
-def parsed_documents(files: DataFrame) -> DataFrame:
+def parsed_documents(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Candidates with their content as a VARIANT (NULL when it is not one
     complete JSON value)."""
     return candidates(files).select(
-        "path", "modified_at", J.parse_document(F.col("value")).alias("doc"))
+        "path", "modified_at", *(extra or []), J.parse_document(F.col("value")).alias("doc"))
 
 
 def read_snapshots(files: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def city_entries(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     value as a map when it is an object.
     """
     extra = extra or []
-    docs = parsed_documents(files).select(
+    docs = parsed_documents(files, extra).select(
         "path", *extra, J.as_object(F.col("doc")).alias("doc_obj"))
     return (docs.where(F.col("doc_obj").isNotNull())
             .select("path", *extra, F.explode("doc_obj").alias("city", "city_value"))

@@ -52,3 +52,11 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` (empty when it is missing)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
