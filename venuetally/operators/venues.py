@@ -27,11 +27,13 @@ def latest_listings(venues: DataFrame) -> DataFrame:
     """One current row per (venue, listing date).
 
     The latest delivery wins; among rows delivered at the same time the
-    higher rating (NULL lowest), then the smaller name. Shuffles on
+    higher rating (NULL lowest), then the smaller name (then more rating
+    counts, region and type, so the choice is deterministic). Shuffles on
     (venue_id, snapshot_date), which are nearly unique.
     """
     order = Window.partitionBy("venue_id", "snapshot_date").orderBy(
-        F.col("updated_at").desc(), F.col("rating").desc_nulls_last(), F.col("name").asc())
+        F.col("updated_at").desc(), F.col("rating").desc_nulls_last(), F.col("name").asc(),
+        F.col("rating_count").desc_nulls_last(), F.col("place_id").asc(), F.col("place_type").asc())
     return (venues.withColumn("_rn", F.row_number().over(order))
             .where(F.col("_rn") == 1)
             .select("venue_id", "snapshot_date", "place_id", "name",
