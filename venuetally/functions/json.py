@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A document is wrapped as [text\n,"\u0000end"]. The wrapper parses, has two
@@ -16,13 +16,11 @@ _END_VALUE = "\u0000end"
 CLEAN_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
 
-def parse_document(text: Column) -> Column:
-    """VARIANT of ``text`` if it is one complete JSON value, else NULL.
+def _wrap(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END_JSON)))
 
-    A repeated key keeps its last value when the session allows duplicate
-    keys (see ``venuetally.session.configure``).
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(_END_JSON)))
+
+def _unwrap(wrapped: Column) -> Column:
     whole = (
         (F.array_size(wrapped.try_cast("array<variant>")) == 2)
         & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_VALUE))
@@ -30,6 +28,27 @@ def parse_document(text: Column) -> Column:
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_document(text: Column) -> Column:
+    """VARIANT of ``text`` if it is one complete JSON value, else NULL.
+
+    A repeated key keeps its last value when the session allows duplicate
+    keys (see ``venuetally.session.configure``). As a single expression the
+    text is parsed once per use of the wrapper; ``with_document`` parses it
+    exactly once.
+    """
+    return _unwrap(_wrap(text))
+
+
+def with_document(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out`` = parse_document(text), parsing each text once.
+
+    The wrapper is parsed in its own projection; the optimizer keeps that
+    projection apart because merging it would repeat the costly parse.
+    """
+    tmp = f"_{out}_wrapped"
+    return df.withColumn(tmp, _wrap(F.col(text))).withColumn(out, _unwrap(F.col(tmp))).drop(tmp)
+
+
 def as_object(v: Column) -> Column:
     """map<string, variant> of a JSON object, NULL for any other value."""
     return v.try_cast("map<string,variant>")
@@ -83,3 +102,19 @@ def response_count(resp: Column) -> Column:
 def count_present(resp: Column) -> Column:
     """True when a count or a first insights element is there at all."""
     return direct_count(resp).isNotNull() | first_insight(resp).isNotNull()
+
+
+def with_count(df: DataFrame, resp: str, out: str, present: str | None = None) -> DataFrame:
+    """Add ``out`` = response_count(resp) (and optionally ``present`` =
+    count_present(resp)), computing each lookup once in staged projections."""
+    r = F.col(resp)
+    staged = (df.withColumn("_direct", direct_count(r))
+              .withColumn("_first", first_insight(r)))
+    if present:
+        staged = staged.withColumn(present, F.col("_direct").isNotNull() | F.col("_first").isNotNull())
+    staged = (staged.withColumn("_raw", F.when(F.col("_direct").isNotNull(), F.col("_direct"))
+                                .otherwise(F.try_variant_get(F.col("_first"), "$.count", "variant")))
+              .withColumn("_text", F.try_variant_get(F.col("_raw"), "$", "string")))
+    return (staged.withColumn(out, F.when(F.col("_text").rlike(CLEAN_INTEGER),
+                                          F.col("_text").try_cast("long")))
+            .drop("_direct", "_first", "_raw", "_text"))

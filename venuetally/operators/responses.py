@@ -21,19 +21,20 @@ def distinct_calls(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["call_id"])
 
 
-def _body() -> Column:
-    return J.parse_document(F.col("response"))
+def with_body(df: DataFrame) -> DataFrame:
+    """Add ``body``: the response text parsed once as a VARIANT."""
+    return J.with_document(df, "response", "body")
 
 
 def extract_counts(responses: DataFrame) -> DataFrame:
     """The count of each call from either response shape; NULL when none."""
-    return distinct_calls(responses).select(
-        "call_id", "city", "category", J.response_count(_body()).alias("count"))
+    calls = with_body(distinct_calls(responses).select("call_id", "city", "category", "response"))
+    return J.with_count(calls, "body", "count").select("call_id", "city", "category", "count")
 
 
 def lenient_count(responses: DataFrame) -> DataFrame:
     """Raw "count" member of each call and its clean 64-bit integer."""
-    body = distinct_calls(responses).select("call_id", _body().alias("body"))
+    body = with_body(distinct_calls(responses).select("call_id", "response"))
     member = J.direct_count(F.col("body"))
     return (body.where(member.isNotNull())
             .select("call_id", J.variant_text(member).alias("raw"),
@@ -88,10 +89,11 @@ def responses_to_history(responses: DataFrame, categories: DataFrame) -> DataFra
     latest = (calls.groupBy("run_day", "city", "category")
               .agg(F.max_by("response", _call_order()).alias("response")))
     cats = categories.select("category", "place_type", "rating_filter")
-    return (latest.join(failed_days, ["run_day", "city"], "left_anti")
-            .join(cats, "category")
+    usable = with_body(latest.join(failed_days, ["run_day", "city"], "left_anti")
+                       .join(cats, "category"))
+    return (J.with_count(usable, "body", "count")
             .select(T.date_to_ns(F.col("run_day"), RUN_HOUR).alias("ingestion_timestamp"), "city",
-                    "place_type", "rating_filter", J.response_count(_body()).alias("count"))
+                    "place_type", "rating_filter", "count")
             .where(F.col("count").isNotNull()))
 
 

@@ -74,8 +74,8 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
 def parsed_documents(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Candidates with their content as a VARIANT (NULL when it is not one
     complete JSON value)."""
-    return candidates(files).select(
-        "path", "modified_at", *(extra or []), J.parse_document(F.col("value")).alias("doc"))
+    picked = candidates(files).select("path", "modified_at", *(extra or []), "value")
+    return J.with_document(picked, "value", "doc").drop("value")
 
 
 def read_snapshots(files: DataFrame) -> DataFrame:
@@ -93,8 +93,11 @@ def city_entries(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
     extra = extra or []
     docs = parsed_documents(files, extra).select(
         "path", *extra, J.as_object(F.col("doc")).alias("doc_obj"))
-    return (docs.where(F.col("doc_obj").isNotNull())
-            .select("path", *extra, F.explode("doc_obj").alias("city", "city_value"))
+    # explode_outer and a filter on its output: an inner explode would make
+    # the optimizer add a "non-empty map" filter below it, which repeats the
+    # parse of the whole document.
+    return (docs.select("path", *extra, F.explode_outer("doc_obj").alias("city", "city_value"))
+            .where(F.col("city").isNotNull())
             .withColumn("city_obj", J.as_object(F.col("city_value"))))
 
 
@@ -131,17 +134,18 @@ def explode_snapshots(files: DataFrame) -> DataFrame:
     """One row per (file, city, category key) where the city value is an
     object; the response is that member as compact JSON."""
     return (city_entries(files)
-            .where(F.col("city_obj").isNotNull())
-            .select("path", "city", F.explode("city_obj").alias("category", "resp"))
+            .select("path", "city", F.explode_outer("city_obj").alias("category", "resp"))
+            .where(F.col("category").isNotNull())
             .select("path", "city", "category", F.to_json("resp").alias("response")))
 
 
 def _usable_responses(files: DataFrame, categories: DataFrame, extra: list[str]) -> DataFrame:
     """Responses of usable cities whose label is a known category."""
     cats = categories.select("category", "place_type", "rating_filter")
+    usable = F.when(~_failed(F.col("city_obj")), F.col("city_obj"))
     return (city_entries(files, extra)
-            .where(~_failed(F.col("city_obj")))
-            .select("path", *extra, "city", F.explode("city_obj").alias("category", "resp"))
+            .select("path", *extra, "city", F.explode_outer(usable).alias("category", "resp"))
+            .where(F.col("category").isNotNull())
             .join(cats, "category"))
 
 
@@ -157,10 +161,9 @@ def flattened_counts(files: DataFrame, categories: DataFrame,
     """Every known-label response of a usable city with its count (NULL when
     the response yields none) and whether a count was present at all."""
     extra = extra or []
-    resp = F.col("resp")
-    return _usable_responses(files, categories, extra).select(
-        "path", *extra, "city", "category", "place_type", "rating_filter",
-        J.response_count(resp).alias("count"), J.count_present(resp).alias("present"))
+    rows = _usable_responses(files, categories, extra)
+    return J.with_count(rows, "resp", "count", "present").select(
+        "path", *extra, "city", "category", "place_type", "rating_filter", "count", "present")
 
 
 def normalize_snapshots(files: DataFrame, categories: DataFrame, batch_ns: Column | int) -> DataFrame:
@@ -185,7 +188,7 @@ def snapshot_rejects(files: DataFrame, categories: DataFrame) -> DataFrame:
     """What flattening cannot use: one reason per rejected file, city or response."""
     cand = candidates(files).select(
         "path", "value", P.key_is_valid(P.snapshot_key(F.col("path"))).alias("key_ok"))
-    docs = cand.withColumn("doc", J.parse_document(F.col("value")))
+    docs = J.with_document(cand, "value", "doc")
     file_reason = (F.when(~F.col("key_ok"), "bad_key")
                    .when(F.col("doc").isNull(), "bad_json")
                    .when(J.as_object(F.col("doc")).isNull(), "not_object"))

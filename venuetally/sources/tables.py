@@ -7,13 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from venuetally import schemas
 
 
+# Tables whose size grows with the data; the others are small dimensions.
+FACT_TABLES = {"venues", "responses", "snapshots", "count_history"}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    """Read table ``name`` under ``root`` with its declared schema.
+
+    A table stored as fewer splits than the session has cores (a small file
+    with one row group) is spread round-robin over the cores, so the work
+    before the first shuffle does not run in one task. Large tables are read
+    as they are. Filters and column pruning still reach the scan through the
+    repartition, which names no columns.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in FACT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame that has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def empty(spark: SparkSession, schema) -> DataFrame:
