@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuetally import schemas
@@ -34,15 +34,13 @@ def ns_to_datetime(ns: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(ns / 1e9, tz=dt.timezone.utc)
 
 
-def append_history(rows: DataFrame, history_store: str) -> int:
+def append_history(rows: DataFrame, history_store: str) -> None:
     """Write one or more batches (rows with ``source_path``) into the store.
 
     Creates the store if missing; a batch written again replaces its earlier
-    rows. Returns the number of rows written.
+    rows; other batches are never touched.
     """
-    obs = Observation("history_write")
-    stores.write_batches(rows.observe(obs, F.count(F.lit(1)).alias("rows")), history_store)
-    return int(obs.get.get("rows", 0) or 0)
+    stores.write_batches(rows, history_store)
 
 
 def mark_processed(ledger: DataFrame, paths: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -68,8 +66,9 @@ def ingest_latest(spark: SparkSession, files: DataFrame, categories: DataFrame,
         return empty
     chosen = files.where(F.col("path") == path)
     batch = S.normalize_snapshots(chosen, categories, run_ns)
-    if append_history(batch, history_store) == 0:
+    if batch.isEmpty():
         return empty
+    append_history(batch, history_store)
     if rejects_store:
         report = S.failed_city_report(chosen).withColumn("run_ns", F.lit(run_ns))
         stores.append_rows(report, rejects_store, "run_ns")
