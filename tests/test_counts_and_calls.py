@@ -139,3 +139,13 @@ def test_counts_and_failures_from_calls(spark):
     assert failed == {(dt.date(2025, 5, 1), "403"): (1, 1), (dt.date(2025, 5, 1), "timeout"): (1, 1)}
     masked = [r.error for r in Q.masked_errors(_calls(spark, CALLS)).collect()]
     assert not any("abc123" in e for e in masked)
+
+
+def test_place_catalog_from_json_file(spark, tmp_dir):
+    from venuetally.sources import landing
+    path = f"{tmp_dir}/place_ids.json"
+    # Made-up catalog entries.
+    with open(path, "w") as fh:
+        json.dump({"Alpha": "pl_a", "Émerique-la-Vaste": "pl_e"}, fh, indent=2)
+    rows = {r.city: r.place_id for r in landing.read_place_catalog(spark, path).collect()}
+    assert rows == {"Alpha": "pl_a", "Émerique-la-Vaste": "pl_e"}

@@ -70,3 +70,14 @@ def land_documents(docs: DataFrame, root: str) -> list[str]:
             written.append(row.path)
     files.remove_tree(spark, staging)
     return written
+
+
+def read_place_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A place catalog kept as one JSON object of city name -> place id.
+
+    Each file is read whole and exploded into (city, place_id) rows.
+    """
+    text = spark.read.text(path, wholetext=True)
+    pairs = F.from_json(F.col("value"), "map<string,string>")
+    return (text.select(F.explode(pairs).alias("city", "place_id"))
+            .where(F.col("city").isNotNull() & F.col("place_id").isNotNull()))
