@@ -121,6 +121,17 @@ SELECT city, place_type_display AS venue_type, total_count AS "count"
 FROM ({DASHBOARD_METRICS}) ORDER BY city, place_type
 """
 
+QUALITY_SIZE_CORRELATION = f"""
+SELECT CAST(count(*) AS BIGINT) AS cities, corr(CAST(total_venues AS DOUBLE), Top_Rated) AS correlation
+FROM ({QUALITY_SHARE_ANALYSIS})
+"""
+
+MASKED_CALL_ERRORS = """
+SELECT call_id, called_at, city, category,
+       regexp_replace(error, 'key=[^&\s"'']+', 'key=***', 'g') AS error
+FROM (SELECT DISTINCT * FROM responses) WHERE error IS NOT NULL
+"""
+
 LAST_UPDATED_FORMATTED = f"""
 SELECT strftime(max(readable_timestamp), '%Y-%m-%d') AS last_updated_formatted
 FROM ({DASHBOARD_METRICS})
@@ -310,6 +321,8 @@ BY_QUERY = {
     "venue_scale_comparison": VENUE_SCALE_COMPARISON,
     "last_updated_formatted": LAST_UPDATED_FORMATTED,
     "export_summary": EXPORT_SUMMARY,
+    "quality_size_correlation": QUALITY_SIZE_CORRELATION,
+    "masked_call_errors": MASKED_CALL_ERRORS,
     "ordered_metrics": ORDERED_METRICS,
     "metrics_as_of": METRICS_AS_OF,
     "stale_cities": STALE_CITIES,

@@ -152,6 +152,11 @@ def responses_to_history(spark, root):
     return Q.responses_to_history(_t(spark, root, "responses"), _t(spark, root, "categories"))
 
 
+def masked_call_errors(spark, root):
+    """Every failed call with its service keys masked."""
+    return Q.masked_errors(_t(spark, root, "responses"))
+
+
 def failed_calls_by_day(spark, root):
     return Q.failed_calls_by_day(_t(spark, root, "responses"))
 
@@ -380,6 +385,10 @@ def last_updated_formatted(spark, root):
     return R.last_updated_formatted(_metrics(spark, root))
 
 
+def quality_size_correlation(spark, root):
+    return R.quality_size_correlation(_metrics(spark, root))
+
+
 def export_summary(spark, root):
     return R.export_summary(_metrics(spark, root))
 
