@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuetally.session import checkpoint_root
+from venuetally.session import materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -27,14 +27,13 @@ def rank_desc(df: DataFrame, group_cols: list[str], score: str, out: str = "rank
     plus the number of rows of its group in earlier partitions.
 
     Range bounds come from sampling, so two evaluations may cut differently.
-    The partitioned rows are therefore checkpointed once (to the shared
-    checkpoint folder) and both branches read the same partition numbers.
+    The partitioned rows are therefore written once (to the shared
+    checkpoint folder) with their partition numbers, and both branches read
+    the same numbers back.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (df.repartitionByRange(_partitions(df), *[F.col(c) for c in group_cols],
-                                     F.col(score).desc())
-               .withColumn("_part", F.spark_partition_id())
-               .checkpoint(eager=True))
+    ordered = materialize(
+        df.repartitionByRange(_partitions(df), *[F.col(c) for c in group_cols], F.col(score).desc())
+        .withColumn("_part", F.spark_partition_id()), "ranked")
     local = ordered.withColumn(
         "_local", F.rank().over(Window.partitionBy("_part", *group_cols).orderBy(F.col(score).desc())))
     sizes = ordered.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_rows"))

@@ -102,7 +102,10 @@ def top_rated_share(spark, root):
     batches, and the usual metrics rules pick each city's newest date."""
     counts = V.venue_counts(_t(spark, root, "venues"), _t(spark, root, "places"),
                             _t(spark, root, "categories"))
-    return M.dashboard_metrics(V.counts_as_history(counts)).select(
+    # The derived history (one row per date, city and category) is read
+    # twice by the metrics; writing it once computes the counts once.
+    history = session.materialize(V.counts_as_history(counts), "counts_history")
+    return M.dashboard_metrics(history).select(
         "city", "place_type", M.TS, "total_count", "excellent_count", "excellence_percentage",
         "excellence_rank")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: times are read and formatted in UTC, and a JSON
 # object with a repeated key keeps the last value, as Python's json module does.
@@ -48,3 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Cuts the lineage in one job (a reliable RDD checkpoint would compute the
+    plan twice: once to count, once to write), and the files survive the
+    loss of an executor. Each call writes a new folder.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
