@@ -143,3 +143,20 @@ def test_export_keeps_schema_when_empty(spark, tmp_dir):
     assert out.columns == schemas.EXPORT_COLUMNS and out.count() == 0
     assert spark.read.parquet(f"{tmp_dir}/serving").schema.fieldNames() == schemas.EXPORT_COLUMNS
     assert tuple(spark.read.parquet(f"{tmp_dir}/summary").first()) == (0, 0, 0)
+
+
+def test_landing_round_trip(spark, tmp_dir):
+    from venuetally.sources import landing
+    # Made-up documents at awkward paths.
+    docs = spark.createDataFrame([
+        ("shard-1/maps_data/2025-08-01/maps_data.json", '{"A": {"cafes": {"count": "1"}}}'),
+        ("shard 2/cafe_restaurant_data_20250801_060000.json", '{"Ø=x": {}}'),
+        ("weird#name%20?.json", "[]"),
+    ], "path string, value string")
+    written = landing.land_documents(docs, f"{tmp_dir}/landing")
+    assert written == sorted(r.path for r in docs.collect())
+    back = {r.path: r.value for r in landing.read_landing(spark, f"{tmp_dir}/landing").collect()}
+    assert back == {r.path: r.value + "\n" for r in docs.collect()}
+    landing.land_documents(docs.limit(1).selectExpr("path", "'{}' AS value"), f"{tmp_dir}/landing")
+    back = {r.path: r.value for r in landing.read_landing(spark, f"{tmp_dir}/landing").collect()}
+    assert back["shard-1/maps_data/2025-08-01/maps_data.json"] == "{}\n" and len(back) == 3

@@ -44,9 +44,7 @@ def fetch_snapshot(places: DataFrame, categories: DataFrame, venues: DataFrame,
     counts = V.venue_counts(listed, cities, categories)
     doc = _documents(counts, []).select(
         P.legacy_path(F.lit(run_time).cast("timestamp")).alias("path"), "value")
-    if landing_root:
-        landing.land_documents(doc, landing_root)
-    return doc
+    return _land(doc, landing_root)
 
 
 def backfill_snapshots(places: DataFrame, categories: DataFrame, venues: DataFrame,
@@ -55,9 +53,7 @@ def backfill_snapshots(places: DataFrame, categories: DataFrame, venues: DataFra
     counts = V.venue_counts(venues, places, categories)
     docs = _documents(counts, ["snapshot_date"]).select(
         P.dated_path(F.col("snapshot_date")).alias("path"), "value")
-    if landing_root:
-        landing.land_documents(docs, landing_root)
-    return docs
+    return _land(docs, landing_root)
 
 
 def write_snapshots(assembled: DataFrame, landing_root: str | None = None) -> DataFrame:
@@ -69,6 +65,15 @@ def write_snapshots(assembled: DataFrame, landing_root: str | None = None) -> Da
             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(
                 "city", F.try_parse_json(F.col("value")))))).alias("value"))
             .select(P.dated_path(F.col("run_day")).alias("path"), "value"))
-    if landing_root:
-        landing.land_documents(docs, landing_root)
-    return docs
+    return _land(docs, landing_root)
+
+
+def _land(docs: DataFrame, landing_root: str | None) -> DataFrame:
+    """Without a landing root, the documents; with one, write them there and
+    return what was landed, read back from the files."""
+    if not landing_root:
+        return docs
+    written = landing.land_documents(docs, landing_root)
+    spark = docs.sparkSession
+    landed = landing.read_landing(spark, landing_root).select("path", "value")
+    return landed.where(F.col("path").isin(written))

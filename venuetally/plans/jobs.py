@@ -117,9 +117,8 @@ def assemble_snapshots(spark, root):
 
 
 def write_snapshots(spark, root):
-    landing_root = session.work_dir(spark, "landing")
-    fetch.write_snapshots(Q.assemble_snapshots(_t(spark, root, "responses")), landing_root)
-    return landing.read_landing(spark, landing_root).select("path", "value")
+    return fetch.write_snapshots(Q.assemble_snapshots(_t(spark, root, "responses")),
+                                 session.work_dir(spark, "landing"))
 
 
 def fetch_snapshot(spark, root):
@@ -131,10 +130,8 @@ def fetch_snapshot(spark, root):
 
 
 def backfill_snapshots(spark, root):
-    landing_root = session.work_dir(spark, "landing")
-    fetch.backfill_snapshots(_t(spark, root, "places"), _t(spark, root, "categories"),
-                             _t(spark, root, "venues"), landing_root)
-    return landing.read_landing(spark, landing_root).select("path", "value")
+    return fetch.backfill_snapshots(_t(spark, root, "places"), _t(spark, root, "categories"),
+                                    _t(spark, root, "venues"), session.work_dir(spark, "landing"))
 
 
 def snapshot_path(spark, root):

@@ -8,6 +8,7 @@ either. Writing lands one document per row at its own relative path.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,25 +52,30 @@ def stream_landing(spark: SparkSession, root: str, max_files: int | None = None)
 def land_documents(docs: DataFrame, root: str) -> list[str]:
     """Write each (path, value) row as the file ``root/path``.
 
-    Spark writes the documents in parallel into a staging folder, one folder
-    per document; the driver then moves each file to its path (only names
-    pass through the driver). An existing file at a path is replaced.
-    Returns the relative paths written.
+    Spark writes the documents in parallel into a staging folder
+    partitioned by the path (one folder per document, the path escaped in
+    its name); the driver lists those folders and moves each file to its
+    path, so only names pass through the driver and the documents are
+    computed once. An existing file at a path is replaced. Returns the
+    relative paths written.
     """
     spark = docs.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    keyed = docs.select("path", "value").withColumn("file_id", F.sha2(F.col("path"), 256))
-    (keyed.repartition("file_id").select("file_id", "value")
-     .write.partitionBy("file_id").text(staging))
+    (docs.select(F.col("path").alias("landing_path"), "value")
+     .repartition("landing_path")
+     .write.partitionBy("landing_path").text(staging))
     written = []
-    for row in keyed.select("file_id", "path").collect():
-        parts = [p for p in files.list_files(spark, f"{staging}/file_id={row.file_id}")
+    for name in files.list_dirs(spark, staging):
+        if not name.startswith("landing_path="):
+            continue
+        rel = unquote(name[len("landing_path="):])
+        parts = [p for p in files.list_files(spark, f"{staging}/{name}")
                  if p.rsplit("/", 1)[-1].startswith("part-")]
         if parts:
-            files.move(spark, parts[0], f"{root.rstrip('/')}/{row.path}")
-            written.append(row.path)
+            files.move(spark, parts[0], f"{root.rstrip('/')}/{rel}")
+            written.append(rel)
     files.remove_tree(spark, staging)
-    return written
+    return sorted(written)
 
 
 def read_place_catalog(spark: SparkSession, path: str) -> DataFrame:
