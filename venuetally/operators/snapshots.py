@@ -184,44 +184,84 @@ def normalize_by_key_time(files: DataFrame, categories: DataFrame) -> DataFrame:
                     "city", "place_type", "rating_filter", "count"))
 
 
-def snapshot_rejects(files: DataFrame, categories: DataFrame) -> DataFrame:
-    """What flattening cannot use: one reason per rejected file, city or response."""
-    cand = candidates(files).select(
-        "path", "value", P.key_is_valid(P.snapshot_key(F.col("path"))).alias("key_ok"))
-    docs = J.with_document(cand, "value", "doc")
+def _response_rows(files: DataFrame, categories: DataFrame, with_key_check: bool) -> DataFrame:
+    """One pass over the candidates: a row per bad file, per failed city and
+    per response of a usable city, with everything needed to judge them.
+
+    Each document is parsed once; file, city and response levels come from
+    two outer explodes, and the category list (small) is joined by label.
+    """
+    cand = candidates(files).select("path", "value")
+    if with_key_check:
+        cand = cand.withColumn("key_ok", P.key_is_valid(P.snapshot_key(F.col("path"))))
+    else:
+        cand = cand.withColumn("key_ok", F.lit(True))
+    docs = J.with_document(cand, "value", "doc").drop("value")
+    doc_obj = J.as_object(F.col("doc"))
     file_reason = (F.when(~F.col("key_ok"), "bad_key")
                    .when(F.col("doc").isNull(), "bad_json")
-                   .when(J.as_object(F.col("doc")).isNull(), "not_object"))
+                   .when(doc_obj.isNull(), "not_object"))
+    docs = docs.select("path", (F.col("doc").isNotNull() & doc_obj.isNotNull()).alias("parsed"),
+                       file_reason.alias("file_reason"), doc_obj.alias("doc_obj"))
+    cities = (docs.select("path", "parsed", "file_reason",
+                          F.explode_outer(F.when(F.col("file_reason").isNull(), F.col("doc_obj")))
+                          .alias("city", "city_value"))
+              .withColumn("city_obj", J.as_object(F.col("city_value"))))
+    city_failed = F.col("city").isNotNull() & _failed(F.col("city_obj"))
+    cities = cities.select(
+        "path", "parsed", "file_reason", "city",
+        F.when(city_failed, F.when(F.col("city_obj").isNull(), "city_not_object")
+               .otherwise("city_error")).alias("city_reason"),
+        F.when(city_failed, _error_text(cities)).alias("error"),
+        F.when(F.col("city").isNotNull() & ~city_failed, F.col("city_obj")).alias("usable_obj"))
+    responses = cities.select(
+        "path", "parsed", "file_reason", "city", "city_reason", "error",
+        F.explode_outer("usable_obj").alias("category", "resp"))
+    known = categories.select("category", F.lit(True).alias("known"))
+    responses = responses.join(known, "category", "left")
+    return J.with_count(responses, "resp", "count", "present")
+
+
+def snapshot_rejects(files: DataFrame, categories: DataFrame) -> DataFrame:
+    """What flattening cannot use: one reason per rejected file, city or response.
+
+    A file is rejected whole for an invalid time key, text that is not one
+    JSON value, or a value that is not an object. Otherwise each failed city
+    is rejected (error text masked), and each known-label response of a
+    usable city that yields no count ("bad_count" when a count or a first
+    insights element is there but unusable, else "no_count").
+    """
+    rows = _response_rows(files, categories, with_key_check=True)
+    bad_response = F.col("known") & F.col("count").isNull()
+    reason = F.coalesce(F.col("file_reason"), F.col("city_reason"),
+                        F.when(bad_response, F.when(F.col("present"), "bad_count").otherwise("no_count")))
     null_s = F.lit(None).cast("string")
-    whole = (docs.where(file_reason.isNotNull())
-             .select("path", null_s.alias("city"), null_s.alias("category"),
-                     file_reason.alias("reason"), null_s.alias("error")))
-    good = cand.where("key_ok").select("path", "value", F.lit(None).cast("timestamp").alias("modified_at"))
-    entries = city_entries(good)
-    cities = (entries.where(_failed(F.col("city_obj")))
-              .select("path", "city", null_s.alias("category"),
-                      F.when(F.col("city_obj").isNull(), "city_not_object")
-                      .otherwise("city_error").alias("reason"),
-                      _error_text(entries).alias("error")))
-    counts = (flattened_counts(good, categories).where(F.col("count").isNull())
-              .select("path", "city", "category",
-                      F.when(F.col("present"), "bad_count").otherwise("no_count").alias("reason"),
-                      null_s.alias("error")))
-    return whole.unionByName(cities).unionByName(counts)
+    return (rows.where(F.col("file_reason").isNotNull() | F.col("city_reason").isNotNull() | bad_response)
+            .select("path",
+                    F.when(F.col("file_reason").isNull(), F.col("city")).alias("city"),
+                    F.when(F.col("city_reason").isNull() & F.col("file_reason").isNull(),
+                           F.col("category")).cast("string").alias("category"),
+                    reason.alias("reason"),
+                    F.when(F.col("city_reason").isNotNull(), F.col("error")).otherwise(null_s).alias("error")))
 
 
 def ingestion_summary(files: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per candidate file: parsed, usable and failed cities, flattened rows."""
-    parsed = parsed_documents(files).select(
-        "path", (J.as_object(F.col("doc")).isNotNull()).alias("parsed"))
-    cities = (city_entries(files).groupBy("path")
-              .agg(F.count_if(~_failed(F.col("city_obj"))).alias("ok_cities"),
-                   F.count_if(_failed(F.col("city_obj"))).alias("failed_cities")))
-    rows = (flattened_counts(files, categories).where(F.col("count").isNotNull())
-            .groupBy("path").agg(F.count(F.lit(1)).alias("rows")))
-    zero = F.lit(0).cast("long")
-    return (parsed.join(cities, "path", "left").join(rows, "path", "left")
-            .select("path", "parsed",
-                    F.coalesce("ok_cities", zero).alias("ok_cities"),
-                    F.coalesce("failed_cities", zero).alias("failed_cities"),
-                    F.coalesce("rows", zero).alias("rows")))
+    """Per candidate file: parsed, usable and failed cities, flattened rows.
+
+    One parse per file; the counts are summed per (file, city) and then per
+    file, two small aggregations.
+    """
+    rows = _response_rows(files, categories, with_key_check=False)
+    per_city = (rows.groupBy("path", "city")
+                .agg(F.max("parsed").alias("parsed"),
+                     F.max(F.col("city_reason").isNotNull()).alias("failed"),
+                     F.count_if(F.col("known") & F.col("count").isNotNull()).alias("rows")))
+    has_city = F.col("city").isNotNull()
+    return (per_city.groupBy("path")
+            .agg(F.max("parsed").alias("parsed"),
+                 F.count_if(has_city & ~F.col("failed")).alias("ok_cities"),
+                 F.count_if(has_city & F.col("failed")).alias("failed_cities"),
+                 F.sum("rows").alias("rows"))
+            .select("path", "parsed", F.col("ok_cities").cast("long").alias("ok_cities"),
+                    F.col("failed_cities").cast("long").alias("failed_cities"),
+                    F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
