@@ -50,6 +50,8 @@ def test_latest_file_and_prefix(spark):
     assert P.pattern_prefix("maps_data/*/maps_data.json") == "maps_data/"
     assert P.pattern_prefix("a/b.json") == "a/b"
     assert P.pattern_prefix("") == ""
+    pats = spark.createDataFrame([("maps_data/*/maps_data.json",), ("a/b.json",), ("",)], "p string")
+    assert [r[0] for r in pats.select(P.pattern_prefix_col(F.col("p"))).collect()] == ["maps_data/", "a/b", ""]
 
 
 def test_tie_on_key_goes_to_smallest_path(spark):

@@ -68,12 +68,18 @@ def key_to_ns(key: Column) -> Column:
 
 def pattern_prefix(pattern: str) -> str:
     """Listing prefix of a path pattern: up to the first "*", or the pattern
-    without ".json" when it has no "*"."""
+    without ".json" when it has no "*". The prefix is plain text, never a glob."""
     if "*" in pattern:
         return pattern.split("*", 1)[0]
     return pattern.replace(".json", "")
 
 
+def pattern_prefix_col(pattern: Column) -> Column:
+    """``pattern_prefix`` for a column of patterns."""
+    return F.when(pattern.contains("*"), F.substring_index(pattern, "*", 1)) \
+        .otherwise(F.replace(pattern, F.lit(".json"), F.lit("")))
+
+
 def legacy_path(ts: Column) -> Column:
     return F.concat(F.lit(LEGACY_MARKER), F.date_format(ts, KEY_FORMAT), F.lit(SNAPSHOT_SUFFIX))
 

@@ -126,7 +126,7 @@ SELECT CAST(count(*) AS BIGINT) AS cities, corr(CAST(total_venues AS DOUBLE), To
 FROM ({QUALITY_SHARE_ANALYSIS})
 """
 
-MASKED_CALL_ERRORS = """
+MASKED_CALL_ERRORS = r"""
 SELECT call_id, called_at, city, category,
        regexp_replace(error, 'key=[^&\s"'']+', 'key=***', 'g') AS error
 FROM (SELECT DISTINCT * FROM responses) WHERE error IS NOT NULL
