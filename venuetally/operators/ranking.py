@@ -21,31 +21,41 @@ def _partitions(df: DataFrame) -> int:
 def rank_desc(df: DataFrame, group_cols: list[str], score: str, out: str = "rank") -> DataFrame:
     """Add ``out`` = rank() over (partition by group_cols order by score desc).
 
-    Rows are range-partitioned on (group, score desc) into a fixed number of
-    partitions; equal keys always land in the same partition, and a large
-    group spreads over many. A row's rank is its rank inside its partition
-    plus the number of rows of its group in earlier partitions.
+    A row's rank is 1 + the number of rows of its group with a greater
+    score, so only the distinct (group, score) pairs need ordering:
 
-    Range bounds come from sampling, so two evaluations may cut differently.
-    The partitioned rows are therefore written once (to the shared
-    checkpoint folder) with their partition numbers, and both branches read
-    the same numbers back.
+    1. Rows are counted per (group, score); ties collapse in a map-side
+       partial aggregation, however many rows share a score.
+    2. The distinct pairs are range-partitioned on (group, score desc) into
+       a fixed number of partitions, so a large group spreads over many. Per
+       pair, the rows before it are those before it in its partition plus
+       those of its group in earlier partitions (a small per-partition
+       table). Range bounds come from sampling, so the partitioned pairs are
+       written once to the checkpoint folder and both branches read the same
+       partition numbers back.
+    3. The ranks join back to the rows on (group, score); adaptive execution
+       broadcasts the pairs or splits a score shared by very many rows.
     """
+    keys = [*group_cols, score]
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     ordered = materialize(
-        df.repartitionByRange(_partitions(df), *[F.col(c) for c in group_cols], F.col(score).desc())
+        counted.repartitionByRange(_partitions(df), *[F.col(c) for c in group_cols], F.col(score).desc())
         .withColumn("_part", F.spark_partition_id()), "ranked")
-    local = ordered.withColumn(
-        "_local", F.rank().over(Window.partitionBy("_part", *group_cols).orderBy(F.col(score).desc())))
-    sizes = ordered.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    local = ordered.withColumn("_local", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("_part", *group_cols).orderBy(F.col(score).desc())
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    sizes = ordered.groupBy("_part", *group_cols).agg(F.sum("_n").alias("_rows"))
     before = sizes.withColumn(
         "_before",
         F.coalesce(F.sum("_rows").over(
             Window.partitionBy(*group_cols).orderBy("_part")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_rows")
-    return (local.join(before, ["_part", *group_cols])
-            .withColumn(out, (F.col("_local") + F.col("_before")).cast("long"))
-            .drop("_part", "_local", "_before"))
+    ranks = (local.join(before, ["_part", *group_cols])
+             .select(*[F.col(c).alias(f"_k_{c}") for c in keys],
+                     (F.col("_local") + F.col("_before") + F.lit(1)).cast("long").alias(out)))
+    cond = [df[c].eqNullSafe(ranks[f"_k_{c}"]) for c in keys]
+    return df.join(ranks, cond).drop(*[f"_k_{c}" for c in keys])
 
 
 def previous_points(df: DataFrame, series_cols: list[str], order_col: str, bucket: Column,

@@ -51,8 +51,8 @@ def latest_snapshot_file(files: DataFrame, prefix: str = "") -> DataFrame:
 
 def unprocessed_files(files: DataFrame, ledger: DataFrame, prefix: str = "") -> DataFrame:
     """Candidates whose exact path has no marker in the ledger."""
-    return (snapshot_files(files, prefix)
-            .join(ledger.select("path"), "path", "left_anti"))
+    marked = ledger.select("path").distinct()
+    return snapshot_files(files, prefix).join(marked, "path", "left_anti")
 
 
 def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ so a region holding a large share of the rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuetally.functions import time as T
@@ -28,17 +28,27 @@ def latest_listings(venues: DataFrame) -> DataFrame:
 
     The latest delivery wins; among rows delivered at the same time the
     higher rating (NULL lowest), then the smaller name (then more rating
-    counts, region and type, so the choice is deterministic). Shuffles on
-    (venue_id, snapshot_date), which are nearly unique.
+    counts, region and type, so the choice is deterministic).
+
+    Written as an aggregation (``min_by`` over an ordering key) rather than a
+    window, so repeated copies of a row collapse map-side before the shuffle
+    on (venue_id, snapshot_date) and no group of copies lands in one task.
     """
-    order = Window.partitionBy("venue_id", "snapshot_date").orderBy(
-        F.col("updated_at").desc(), F.col("rating").desc_nulls_last(), F.col("name").asc(),
-        F.col("rating_count").desc_nulls_last(), F.col("place_id").asc(), F.col("place_type").asc())
-    return (venues.withColumn("_rn", F.row_number().over(order))
-            .where(F.col("_rn") == 1)
-            .select("venue_id", "snapshot_date", "place_id", "name",
-                    clean_type(F.col("place_type")).alias("place_type"), "types", "rating",
-                    "rating_count", "updated_at"))
+    row = F.struct("place_id", "name", clean_type(F.col("place_type")).alias("place_type"), "types",
+                   "rating", "rating_count", "updated_at")
+    # Smallest key = preferred row: newest delivery, best rating (NULL last),
+    # smallest name, most rating counts (NULL last), then region and type.
+    key = F.struct(
+        (-F.unix_micros("updated_at")).alias("k1"),
+        F.coalesce(-F.col("rating"), F.lit(float("inf"))).alias("k2"),
+        F.col("name").alias("k3"),
+        F.coalesce(-F.col("rating_count").cast("long"), F.lit(2 ** 62)).alias("k4"),
+        F.col("place_id").alias("k5"),
+        F.col("place_type").alias("k6"),
+    )
+    return (venues.groupBy("venue_id", "snapshot_date").agg(F.min_by(row, key).alias("r"))
+            .select("venue_id", "snapshot_date", "r.place_id", "r.name", "r.place_type", "r.types",
+                    "r.rating", "r.rating_count", "r.updated_at"))
 
 
 def venue_counts(venues: DataFrame, places: DataFrame, categories: DataFrame) -> DataFrame:

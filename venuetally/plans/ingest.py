@@ -45,7 +45,7 @@ def append_history(rows: DataFrame, history_store: str) -> None:
 
 def mark_processed(ledger: DataFrame, paths: DataFrame, run_time: dt.datetime) -> DataFrame:
     """New ledger rows for ingested paths not yet in the ledger."""
-    return (paths.select("path").distinct().join(ledger.select("path"), "path", "left_anti")
+    return (paths.select("path").distinct().join(ledger.select("path").distinct(), "path", "left_anti")
             .select("path", F.lit(run_time).cast("timestamp").alias("processed_at")))
 
 

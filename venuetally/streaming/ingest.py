@@ -39,7 +39,7 @@ def start_ingest_stream(files: DataFrame, categories: DataFrame, base_ledger: Da
     def each_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         ledger = stores.read_ledger(spark, ledger_store, base_ledger)
-        todo = batch.join(ledger.select("path"), "path", "left_anti")
+        todo = batch.join(ledger.select("path").distinct(), "path", "left_anti")
         rows = S.normalize_by_key_time(todo, categories)
         append_history(rows, history_store)
         rejects = S.snapshot_rejects(todo, categories).withColumn("epoch", F.lit(epoch).cast("long"))
