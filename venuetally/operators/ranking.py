@@ -65,7 +65,7 @@ def previous_points(df: DataFrame, series_cols: list[str], order_col: str, bucke
     (the number of earlier points in the series).
 
     Each series is cut into pieces by ``bucket`` (a column that grows with
-    ``order_col``, e.g. the day). Windows run per piece; the last ``k`` points
+    ``order_col``, e.g. the hour). Windows run per piece; the last ``k`` points
     and the size of every earlier piece come from a small table with one row
     per piece, so one long series never lands in a single task.
     """

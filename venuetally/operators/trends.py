@@ -61,7 +61,7 @@ def count_anomalies(history: DataFrame) -> DataFrame:
     deviation from it (at least 1). A point needs 5 earlier points.
     """
     series = batch_series(history).withColumn("_y", F.col("total_count").cast("double"))
-    prev = previous_points(series, ["city", "place_type"], TS, T.day_index(F.col(TS)),
+    prev = previous_points(series, ["city", "place_type"], TS, T.hour_index(F.col(TS)),
                            ["_y"], ANOMALY_WINDOW)
     vals = F.transform(F.col("_prev"), lambda p: p.getField("_y"))
     scored = (prev.where(F.col("_n_before") >= ANOMALY_MIN_HISTORY)
