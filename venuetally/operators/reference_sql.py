@@ -154,6 +154,26 @@ METRICS_AS_OF = DASHBOARD_METRICS.replace(
     "FROM (SELECT * FROM count_history WHERE ingestion_timestamp <= "
     "(SELECT (max(ingestion_timestamp) // 86400000000000) * 86400000000000 - 1 FROM count_history))")
 
+# Metrics at the end of every UTC day d (day numbers since the epoch): per
+# city the newest batch up to the end of d, then the usual rules per day.
+DAILY_METRICS_SERIES = f"""
+WITH h AS ({_USABLE}),
+     s AS ({_BATCH_SUMS}),
+     b AS (SELECT min(ingestion_timestamp) // 86400000000000 AS d0,
+                  max(ingestion_timestamp) // 86400000000000 AS d1
+           FROM count_history WHERE ingestion_timestamp IS NOT NULL),
+     days AS (SELECT unnest(range(d0, d1 + 1)) AS d FROM b),
+     cd AS (SELECT days.d, h.city, max(h.ingestion_timestamp) AS ts
+            FROM days JOIN h ON h.ingestion_timestamp < (days.d + 1) * 86400000000000
+            GROUP BY days.d, h.city),
+     r AS (SELECT cd.d, s.* FROM cd JOIN s ON s.city = cd.city AND s.ingestion_timestamp = cd.ts
+           WHERE s.total_count > 0)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, city, place_type, ingestion_timestamp, total_count,
+       excellent_count, {_PERCENTAGE} AS excellence_percentage,
+       CAST(rank() OVER (PARTITION BY d, place_type ORDER BY {_RATIO} DESC) AS BIGINT) AS excellence_rank
+FROM r
+"""
+
 STALE_CITIES = f"""
 WITH h AS ({_USABLE}),
      c AS (SELECT city, max(ingestion_timestamp) AS last_ns FROM h GROUP BY city),
@@ -248,6 +268,18 @@ LEFT JOIN hits h ON h.snapshot_date = s.snapshot_date AND h.place_id = s.place_i
 
 PLACE_CATALOG = "SELECT city, place_id FROM places WHERE city IS NOT NULL AND place_id IS NOT NULL"
 
+# Venue counts as history batches (listing day at midnight UTC, regions of
+# one city summed), then the dashboard metrics over them.
+TOP_RATED_SHARE = f"""
+WITH vc AS ({VENUE_COUNTS}),
+     vh AS (SELECT CAST(snapshot_date - DATE '1970-01-01' AS BIGINT) * 86400000000000 AS ingestion_timestamp,
+                   city, place_type, rating_filter, CAST(sum("count") AS BIGINT) AS "count"
+            FROM vc GROUP BY snapshot_date, city, place_type, rating_filter)
+SELECT city, place_type, ingestion_timestamp, total_count, excellent_count, excellence_percentage,
+       excellence_rank
+FROM ({DASHBOARD_METRICS.replace("FROM count_history", "FROM vh")})
+"""
+
 REQUEST_PLAN = """
 SELECT p.place_id, p.city, c.position, c.category, c.place_type, c.rating_filter
 FROM places p CROSS JOIN categories c
@@ -333,6 +365,9 @@ BY_QUERY = {
     "latest_listings": LATEST_LISTINGS,
     "venue_counts": VENUE_COUNTS,
     "place_catalog": PLACE_CATALOG,
+    "select_cities": PLACE_CATALOG,
+    "top_rated_share": TOP_RATED_SHARE,
+    "daily_metrics_series": DAILY_METRICS_SERIES,
     "request_plan": REQUEST_PLAN,
     "snapshot_files": SNAPSHOT_FILES,
     "snapshot_key": SNAPSHOT_KEY,
