@@ -338,6 +338,43 @@ FROM calls WHERE error IS NOT NULL
 GROUP BY ALL
 """
 
+# The call log's counts with DuckDB's JSON functions: the "count" member
+# decides when present (even null); otherwise the first "insights" element's
+# "count". JSON integers are taken; strings only when they are a clean
+# integer (white space, optional sign, ASCII digits).
+_CALL_BODIES = """
+    SELECT call_id, city, category, CASE WHEN json_valid(response) THEN response END AS body
+    FROM (SELECT DISTINCT ON (call_id) * FROM responses)
+"""
+_CLEAN = """CASE WHEN json_type(c) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(c, '$') AS BIGINT)
+         WHEN json_type(c) = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(c, '$'), '[ \\t\\n\\r\\f\\x0B]*[+-]?[0-9]+[ \\t\\n\\r\\f\\x0B]*')
+         THEN TRY_CAST(trim(json_extract_string(c, '$'), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))
+                       AS BIGINT) END"""
+
+EXTRACT_COUNTS = f"""
+WITH b AS ({_CALL_BODIES}),
+     r AS (SELECT *,
+                  CASE WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.count')
+                       THEN json_extract(body, '$.count')
+                       WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.insights') = 'ARRAY'
+                            AND json_type(body, '$.insights[0]') = 'OBJECT'
+                            AND json_exists(body, '$.insights[0].count')
+                       THEN json_extract(body, '$.insights[0].count') END AS c
+           FROM b)
+SELECT call_id, city, category, {_CLEAN} AS "count" FROM r
+"""
+
+LENIENT_COUNT = f"""
+WITH b AS ({_CALL_BODIES}),
+     r AS (SELECT call_id, json_extract(body, '$.count') AS c FROM b
+           WHERE json_type(body) = 'OBJECT' AND json_exists(body, '$.count'))
+SELECT call_id,
+       CASE WHEN json_type(c) = 'VARCHAR' THEN json_extract_string(c, '$') ELSE CAST(c AS VARCHAR) END AS raw,
+       {_CLEAN} AS "count"
+FROM r
+"""
+
 BY_QUERY = {
     "pivot_counts": PIVOT_COUNTS,
     "latest_per_city": LATEST_PER_CITY,
@@ -375,4 +412,6 @@ BY_QUERY = {
     "unprocessed_files": UNPROCESSED_FILES,
     "pending_files": PENDING_FILES,
     "failed_calls_by_day": FAILED_CALLS_BY_DAY,
+    "extract_counts": EXTRACT_COUNTS,
+    "lenient_count": LENIENT_COUNT,
 }
