@@ -375,6 +375,41 @@ SELECT call_id,
 FROM r
 """
 
+# History rows per run day from the call log: cities with a failed call that
+# day give nothing; otherwise each known label's latest call (ties: greater
+# call id) gives a row stamped 06:00 UTC when it carries a count.
+RESPONSES_TO_HISTORY = f"""
+WITH d AS (SELECT *, CAST(timezone('UTC', called_at) AS DATE) AS run_day
+           FROM (SELECT DISTINCT ON (call_id) * FROM responses)),
+     failed AS (SELECT DISTINCT run_day, city FROM d WHERE error IS NOT NULL),
+     latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_day, city, category
+                                                            ORDER BY called_at DESC, call_id DESC) AS rn
+                               FROM d) WHERE rn = 1),
+     ok AS (SELECT l.* FROM latest l
+            WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.run_day = l.run_day AND f.city = l.city)),
+     b AS (SELECT ok.run_day, ok.city, c.place_type, c.rating_filter,
+                  CASE WHEN json_valid(ok.response) THEN ok.response END AS body
+           FROM ok JOIN categories c ON c.category = ok.category),
+     r AS (SELECT *,
+                  CASE WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.count')
+                       THEN json_extract(body, '$.count')
+                       WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.insights') = 'ARRAY'
+                            AND json_type(body, '$.insights[0]') = 'OBJECT'
+                            AND json_exists(body, '$.insights[0].count')
+                       THEN json_extract(body, '$.insights[0].count') END AS c
+           FROM b),
+     n AS (SELECT run_day, city, place_type, rating_filter, {_CLEAN} AS "count" FROM r)
+SELECT CAST(run_day - DATE '1970-01-01' AS BIGINT) * 86400000000000 + 21600000000000 AS ingestion_timestamp,
+       city, place_type, rating_filter, "count"
+FROM n WHERE "count" IS NOT NULL
+"""
+
+UNION_HISTORY = f"""
+SELECT ingestion_timestamp, city, place_type, rating_filter, "count" FROM count_history
+UNION ALL
+SELECT ingestion_timestamp, city, place_type, rating_filter, "count" FROM ({RESPONSES_TO_HISTORY})
+"""
+
 BY_QUERY = {
     "pivot_counts": PIVOT_COUNTS,
     "latest_per_city": LATEST_PER_CITY,
@@ -414,4 +449,6 @@ BY_QUERY = {
     "failed_calls_by_day": FAILED_CALLS_BY_DAY,
     "extract_counts": EXTRACT_COUNTS,
     "lenient_count": LENIENT_COUNT,
+    "responses_to_history": RESPONSES_TO_HISTORY,
+    "union_history": UNION_HISTORY,
 }
