@@ -30,14 +30,18 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def move(spark: SparkSession, src: str, dest: str) -> None:
-    """Move one file, replacing ``dest`` if present."""
-    fs, s = _fs(spark, src)
-    d = _path(spark, dest)
+    """Move one file onto ``dest`` with an atomic rename that replaces any
+    file already there."""
+    sc = spark.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    s, d = _path(spark, src), _path(spark, dest)
+    fs = d.getFileSystem(conf)
     fs.mkdirs(d.getParent())
-    if fs.exists(d):
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise IOError(f"could not move {src} to {dest}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(s, d, options)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
