@@ -30,10 +30,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a DataFrame that has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. a remote client) read as they are.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def empty(spark: SparkSession, schema) -> DataFrame:
