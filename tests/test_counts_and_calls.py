@@ -149,3 +149,13 @@ def test_place_catalog_from_json_file(spark, tmp_dir):
         json.dump({"Alpha": "pl_a", "Émerique-la-Vaste": "pl_e"}, fh, indent=2)
     rows = {r.city: r.place_id for r in landing.read_place_catalog(spark, path).collect()}
     assert rows == {"Alpha": "pl_a", "Émerique-la-Vaste": "pl_e"}
+
+
+def test_backfill_documents_equal_daily_fetches(spark):
+    places, cats, venues = _places(spark), default_categories(spark), _venues(spark, VENUE_ROWS)
+    docs = {r.path: json.loads(r.value) for r in fetch.backfill_snapshots(places, cats, venues).collect()}
+    assert set(docs) == {"maps_data/2025-03-01/maps_data.json", "maps_data/2025-03-15/maps_data.json"}
+    for day in (D1, D2):
+        fetched = fetch.fetch_snapshot(places, cats, venues, day,
+                                       dt.datetime(2025, 3, 16, tzinfo=dt.timezone.utc)).first()
+        assert docs[f"maps_data/{day.isoformat()}/maps_data.json"] == json.loads(fetched.value)
