@@ -160,3 +160,32 @@ def test_landing_round_trip(spark, tmp_dir):
     landing.land_documents(docs.limit(1).selectExpr("path", "'{}' AS value"), f"{tmp_dir}/landing")
     back = {r.path: r.value for r in landing.read_landing(spark, f"{tmp_dir}/landing").collect()}
     assert back["shard-1/maps_data/2025-08-01/maps_data.json"] == "{}\n" and len(back) == 3
+
+
+def test_refresh_end_to_end(spark, tmp_dir):
+    from venuetally.operators import metrics as M
+    from venuetally.plans.refresh import refresh
+    U = dt.datetime(2025, 3, 2, 10)
+    places = spark.createDataFrame([("p1", "Alpha", U), ("p2", "Beta", U)], schemas.PLACES)
+    venues = spark.createDataFrame([
+        (1, dt.date(2025, 3, 1), "p1", "n", "cafe", ["cafe"], 4.8, 3, U),
+        (2, dt.date(2025, 3, 1), "p1", "n", "cafe", ["cafe"], 3.1, 3, U),
+        (3, dt.date(2025, 3, 1), "p2", "n", "restaurant", ["restaurant"], 4.6, 3, U),
+    ], schemas.VENUES)
+    files = _files(spark, FILES[:2])
+    history = spark.createDataFrame([(5, "Gamma", "cafe", None, 10), (5, "Gamma", "cafe", 4.5, 5)],
+                                    schemas.HISTORY)
+    run = dt.datetime(2025, 3, 2, 6, tzinfo=UTC)
+    out = {(r.city, r.place_type): r for r in refresh(
+        spark, places, default_categories(spark), venues, files, _empty_ledger(spark), history,
+        dt.date(2025, 3, 1), run, f"{tmp_dir}/work").collect()}
+    run_ns = int(run.timestamp()) * 10 ** 9
+    # The landed legacy file 20250302_060000 is older than the 08-02 files
+    # already in the landing area, so the newest file (08-02 legacy) is taken.
+    assert (out[("A", "cafe")].total_count, out[("A", "cafe")].ingestion_timestamp) == (20, run_ns)
+    assert out[("Gamma", "cafe")].excellence_percentage == 50.0
+    assert spark.read.parquet(f"{tmp_dir}/work/ledger").count() == 1
+    assert tuple(spark.read.parquet(f"{tmp_dir}/work/export_summary").first()) == (2, 2, 1)
+    direct = M.dashboard_metrics(history.unionByName(
+        spark.read.parquet(f"{tmp_dir}/work/history").select(*schemas.HISTORY_COLUMNS)))
+    assert sorted(r.city for r in direct.collect()) == sorted(c for c, _ in out)
