@@ -164,3 +164,12 @@ def test_stale_cities_and_validation(spark):
     assert reasons == sorted([("B", "excellent_above_total"), ("B", "excellent_above_total"),
                               ("B", "repeated_row"), ("C ", "negative_count"), ("C ", "unknown_filter"),
                               ("None", "null_city"), ("None", "null_count")])
+
+
+def test_rank_keeps_null_groups_and_scores(spark):
+    rows = [(None, 1, 3.0), (None, 2, 1.0), (None, 3, None), ("a", 4, None), ("a", 5, 2.0), ("a", 6, 2.0)]
+    df = spark.createDataFrame(rows, "g string, id int, score double")
+    got = {r.id: r.rk for r in rank_desc(df, ["g"], "score", "rk").collect()}
+    want = {r.id: r.rk for r in df.withColumn(
+        "rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("score").desc()))).collect()}
+    assert got == want

@@ -51,7 +51,10 @@ def rank_desc(df: DataFrame, group_cols: list[str], score: str, out: str = "rank
             Window.partitionBy(*group_cols).orderBy("_part")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_rows")
-    ranks = (local.join(before, ["_part", *group_cols])
+    before = before.select(F.col("_part").alias("_b_part"),
+                           *[F.col(c).alias(f"_b_{c}") for c in group_cols], "_before")
+    on = [local["_part"] == before["_b_part"]] + [local[c].eqNullSafe(before[f"_b_{c}"]) for c in group_cols]
+    ranks = (local.join(before, on)
              .select(*[F.col(c).alias(f"_k_{c}") for c in keys],
                      (F.col("_local") + F.col("_before") + F.lit(1)).cast("long").alias(out)))
     cond = [df[c].eqNullSafe(ranks[f"_k_{c}"]) for c in keys]
