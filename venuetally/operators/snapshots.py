@@ -15,9 +15,6 @@ from venuetally.functions import json as J
 from venuetally.functions import paths as P
 from venuetally.functions import text as X
 
-_CITY_ENTRY = "city_entry"
-
-
 # --- choosing files -------------------------------------------------------
 
 def candidates(files: DataFrame, prefix: str = "") -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuetally.operators import metrics as M
-from venuetally.operators import reports
 from venuetally.plans import fetch, ingest, serve
 from venuetally.sources import landing, stores
 
@@ -37,7 +36,3 @@ def refresh(spark: SparkSession, places: DataFrame, categories: DataFrame, venue
     full_history = stores.read_history(spark, history_store, history)
     table = serve.write_metrics(M.dashboard_metrics(full_history), f"{work}/dashboard_metrics")
     return serve.export_metrics(table, f"{work}/serving", f"{work}/export_summary")
-
-
-def export_report(spark: SparkSession, work: str) -> DataFrame:
-    return reports.export_summary(spark.read.parquet(f"{work}/serving"))
