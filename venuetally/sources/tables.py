@@ -30,13 +30,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a DataFrame that has fewer partitions than cores."""
+    spark = df.sparkSession
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (e.g. a remote client) read as they are.
         return df
-    return df if splits >= cores else df.repartition(cores)
+    # Never more pieces than the session's shuffle partitions: on a large
+    # cluster a small table needs no thousands of slices.
+    target = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df if splits >= target else df.repartition(target)
 
 
 def empty(spark: SparkSession, schema) -> DataFrame:
