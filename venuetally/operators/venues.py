@@ -54,25 +54,34 @@ def latest_listings(venues: DataFrame) -> DataFrame:
 def venue_counts(venues: DataFrame, places: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct venues per (listing date, region, category), zeros kept.
 
-    Each listing row meets every category (a small broadcast list) and
-    counts toward it when its types contain the category's type and, for a
-    non-zero minimum, its rating reaches it. One count(DISTINCT) over
-    (date, region, category) then counts a venue once however many of its
-    rows qualify; non-qualifying rows count nothing but keep the group, so
-    zero counts are kept. The catalog joins the much smaller result.
+    1. Each listing row is split by its types and reduced to one row per
+       (date, region, type, venue) with the venue's best rating that day:
+       one shuffle of about one row per listing, with map-side combining of
+       repeated and corrected rows. A venue counts for a category if any of
+       its rows qualifies, i.e. if its best rating does.
+    2. The small category list joins by type; qualifying venues are counted
+       per (date, region, category) with a partial aggregation.
+    3. Every observed (date, region) pair meets every category (a bounded
+       broadcast list) so that zero counts are kept; the counts join on.
+    4. The catalog joins the much smaller result; regions outside it drop.
     """
     cats = bounded_categories(categories.select("category", "place_type", "rating_filter"))
+    per_type = (venues.select("venue_id", "snapshot_date", "place_id",
+                              F.explode_outer(F.array_distinct("types")).alias("place_type"), "rating")
+                .groupBy("snapshot_date", "place_id", "place_type", "venue_id")
+                .agg(F.max("rating").alias("rating")))
     rf = F.col("rating_filter")
-    qualifies = F.array_contains(F.col("types"), F.col("place_type")) & (
-        rf.isNull() | (rf == 0) | (F.col("rating").isNotNull() & (F.col("rating") >= rf)))
-    counted = (venues.select("venue_id", "snapshot_date", "place_id", "types", "rating")
-               .crossJoin(cats)
-               .groupBy("snapshot_date", "place_id", "category", "place_type", "rating_filter")
-               .agg(F.count_distinct(F.when(qualifies, F.col("venue_id"))).alias("count")))
+    hits = (per_type.where(F.col("place_type").isNotNull()).join(cats, "place_type")
+            .where(rf.isNull() | (rf == 0) | (F.col("rating") >= rf))
+            .groupBy("snapshot_date", "place_id", "category")
+            .agg(F.count(F.lit(1)).alias("hits")))
+    observed = per_type.select("snapshot_date", "place_id").distinct()
+    grid = observed.crossJoin(cats)
     catalog = places.where(F.col("place_id").isNotNull()).select("place_id", "city")
-    return (counted.join(catalog, "place_id")
-            .select("snapshot_date", "place_id", "city", "category", "place_type",
-                    "rating_filter", F.col("count").cast("long").alias("count")))
+    return (grid.join(hits, ["snapshot_date", "place_id", "category"], "left")
+            .join(catalog, "place_id")
+            .select("snapshot_date", "place_id", "city", "category", "place_type", "rating_filter",
+                    F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("count")))
 
 
 def counts_as_history(counts: DataFrame) -> DataFrame:
