@@ -173,3 +173,28 @@ def test_rank_keeps_null_groups_and_scores(spark):
     want = {r.id: r.rk for r in df.withColumn(
         "rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("score").desc()))).collect()}
     assert got == want
+
+
+def test_forecast_follows_the_line(spark):
+    start = 1_735_689_600_000_000_000
+    rows = [(start + d * DAY, "A", "cafe", None, 100 + 3 * d) for d in range(6)]
+    rows += [(start + d * DAY, "B", "cafe", None, 40 + d) for d in range(2)]
+    rows += [(start + d * DAY, "C", "cafe", None, 10 - 4 * d) for d in range(3)]
+    got = {r.city: r for r in TR.forecast_totals(_history(spark, rows)).collect()}
+    assert got["A"].method == "linear_trend" and abs(got["A"].forecast_total - 118.0) < 1e-6
+    assert got["A"].forecast_ns == start + 6 * DAY and got["A"].last_total == 115
+    assert got["B"].method == "last_value" and got["B"].forecast_total == 41.0
+    assert got["C"].forecast_total == 0.0
+
+
+def test_dashboard_views_after_export(spark, tmp_dir):
+    from venuetally.plans import serve
+    rows = [(1, "A", "cafe", None, 10), (1, "A", "cafe", 4.5, 5), (1, "B", "restaurant", None, 8)]
+    metrics = M.dashboard_metrics(_history(spark, rows))
+    serve.export_metrics(metrics, f"{tmp_dir}/serving")
+    data = serve.dashboard_data(spark, f"{tmp_dir}/serving")
+    assert data.count() == 2
+    assert tuple(spark.table("kpi_metrics").first()) == tuple(R.kpi_metrics(metrics).first())
+    assert spark.table("quality_share_analysis").count() == 2
+    assert [tuple(r) for r in spark.table("venue_scale_comparison").collect()] == [
+        ("A", "Cafes", 10), ("B", "Restaurants", 8)]
