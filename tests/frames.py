@@ -1,4 +1,4 @@
-"""Comparison of query results with reference results, row order ignored
+"""Comparison of query results with expected results, row order ignored
 unless asked for; doubles compare with a small tolerance."""
 
 from __future__ import annotations

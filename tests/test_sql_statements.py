@@ -1,11 +1,11 @@
-"""Each query with a reference SQL statement equals DuckDB's answer on the
+"""Each query with a SQL statement equals DuckDB's answer on the
 small tables and on the odd tables (nulls, repeated rows and keys)."""
 
 import duckdb
 import pytest
 
 from tests.frames import assert_same_rows
-from venuetally.operators.reference_sql import BY_QUERY
+from venuetally.operators.sql_statements import BY_QUERY
 from venuetally.plans import jobs
 
 TABLES = ["places", "categories", "venues", "responses", "snapshots", "ledger", "count_history"]
@@ -23,7 +23,7 @@ def _duckdb(folder: str, sql: str):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_query_matches_reference_sql(spark, data_dir, scale, name):
+def test_query_matches_sql_statement(spark, data_dir, scale, name):
     folder = f"{data_dir}/{scale}"
     got = getattr(jobs, name)(spark, folder).toPandas()
     expected = _duckdb(folder, BY_QUERY[name])
