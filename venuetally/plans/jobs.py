@@ -345,9 +345,7 @@ def history_duplicates(spark, root):
 
 def history_validation(spark, root):
     """Rows breaking the history rules, also written as a quarantine table."""
-    out = session.work_dir(spark, "quarantine")
-    H.history_validation(_t(spark, root, "count_history")).write.parquet(out)
-    return spark.read.parquet(out)
+    return session.materialize(H.history_validation(_t(spark, root, "count_history")), "quarantine")
 
 
 def count_trend_fit(spark, root):

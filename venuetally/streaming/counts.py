@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from venuetally.operators.venues import venue_counts
@@ -19,6 +20,26 @@ from venuetally.sources import stores
 
 LISTING_COLUMNS = ["venue_id", "snapshot_date", "place_id", "types", "rating"]
 
+# Stored listing rows (partitioned by listing date and micro-batch) and the
+# counts table (partitioned by listing date).
+LISTINGS_STORE = T.StructType([
+    T.StructField("venue_id", T.LongType()),
+    T.StructField("place_id", T.StringType()),
+    T.StructField("types", T.ArrayType(T.StringType())),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("epoch", T.LongType()),
+])
+COUNTS_STORE = T.StructType([
+    T.StructField("place_id", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("place_type", T.StringType()),
+    T.StructField("rating_filter", T.DoubleType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+])
+
 
 def start_venue_counts_stream(venues: DataFrame, places: DataFrame, categories: DataFrame,
                               listings_store: str, counts_store: str, checkpoint: str,
@@ -33,7 +54,8 @@ def start_venue_counts_stream(venues: DataFrame, places: DataFrame, categories:
         dates = [r[0] for r in rows.select("snapshot_date").distinct().collect() if r[0] is not None]
         if not dates:
             return
-        stored = spark.read.parquet(listings_store).where(F.col("snapshot_date").isin(dates))
+        stored = (spark.read.schema(LISTINGS_STORE).parquet(listings_store)
+                  .where(F.col("snapshot_date").isin(dates)))
         counts = venue_counts(stored, places, categories)
         stores.append_rows(counts, counts_store, "snapshot_date")
 
@@ -45,6 +67,6 @@ def start_venue_counts_stream(venues: DataFrame, places: DataFrame, categories:
 
 
 def read_counts(spark, counts_store: str) -> DataFrame:
-    return (spark.read.parquet(counts_store)
+    return (spark.read.schema(COUNTS_STORE).parquet(counts_store)
             .select("snapshot_date", "place_id", "city", "category", "place_type", "rating_filter",
                     F.col("count").cast("long").alias("count")))
