@@ -78,3 +78,12 @@ def test_history_columns_are_declared(spark, data_dir):
     h = read_table(spark, f"{data_dir}/sf0.001", "count_history")
     assert h.schema == schemas.HISTORY
     assert T.NS_PER_DAY == 86_400 * 10 ** 9
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shared_parse_gives_the_same_rows_and_rejects(spark, data_dir, scale):
+    files = read_table(spark, f"{data_dir}/{scale}", "snapshots")
+    cats = read_table(spark, f"{data_dir}/{scale}", "categories")
+    parsed = S.response_rows(files, cats)
+    assert _rows(S.rows_by_key_time(parsed)) == _rows(S.normalize_by_key_time(files, cats))
+    assert _rows(S.rejects_of(parsed)) == _rows(S.snapshot_rejects(files, cats))

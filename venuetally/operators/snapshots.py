@@ -188,9 +188,10 @@ def _response_rows(files: DataFrame, categories: DataFrame, with_key_check: bool
     Each document is parsed once; file, city and response levels come from
     two outer explodes, and the category list (small) is joined by label.
     """
-    cand = candidates(files).select("path", "value")
+    cand = (candidates(files).select("path", "value")
+            .withColumn("key_ns", P.key_to_ns(P.snapshot_key(F.col("path")))))
     if with_key_check:
-        cand = cand.withColumn("key_ok", P.key_is_valid(P.snapshot_key(F.col("path"))))
+        cand = cand.withColumn("key_ok", F.col("key_ns").isNotNull())
     else:
         cand = cand.withColumn("key_ok", F.lit(True))
     docs = J.with_document(cand, "value", "doc").drop("value")
@@ -198,27 +199,44 @@ def _response_rows(files: DataFrame, categories: DataFrame, with_key_check: bool
     file_reason = (F.when(~F.col("key_ok"), "bad_key")
                    .when(F.col("doc").isNull(), "bad_json")
                    .when(doc_obj.isNull(), "not_object"))
-    docs = docs.select("path", (F.col("doc").isNotNull() & doc_obj.isNotNull()).alias("parsed"),
+    docs = docs.select("path", "key_ns", (F.col("doc").isNotNull() & doc_obj.isNotNull()).alias("parsed"),
                        file_reason.alias("file_reason"), doc_obj.alias("doc_obj"))
-    cities = (docs.select("path", "parsed", "file_reason",
+    cities = (docs.select("path", "key_ns", "parsed", "file_reason",
                           F.explode_outer(F.when(F.col("file_reason").isNull(), F.col("doc_obj")))
                           .alias("city", "city_value"))
               .withColumn("city_obj", J.as_object(F.col("city_value"))))
     city_failed = F.col("city").isNotNull() & _failed(F.col("city_obj"))
     cities = cities.select(
-        "path", "parsed", "file_reason", "city",
+        "path", "key_ns", "parsed", "file_reason", "city",
         F.when(city_failed, F.when(F.col("city_obj").isNull(), "city_not_object")
                .otherwise("city_error")).alias("city_reason"),
         F.when(city_failed, _error_text(cities)).alias("error"),
         F.when(F.col("city").isNotNull() & ~city_failed, F.col("city_obj")).alias("usable_obj"))
     responses = cities.select(
-        "path", "parsed", "file_reason", "city", "city_reason", "error",
+        "path", "key_ns", "parsed", "file_reason", "city", "city_reason", "error",
         F.explode_outer("usable_obj").alias("category", "resp"))
-    known = categories.select("category", F.lit(True).alias("known"))
-    responses = responses.join(known, "category", "left")
+    known = categories.select("category", "place_type", "rating_filter", F.lit(True).alias("_known"))
+    responses = (responses.join(known, "category", "left")
+                 .withColumn("known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
     return J.with_count(responses, "resp", "count", "present")
 
 
+def response_rows(files: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every file, failed city and response of the candidates in one frame,
+    parsed once, from which both the key-time history rows
+    (``rows_by_key_time``) and the rejects (``rejects_of``) are taken."""
+    return _response_rows(files, categories, with_key_check=True)
+
+
+def rows_by_key_time(responses: DataFrame) -> DataFrame:
+    """History rows of a ``response_rows`` frame, stamped with each file's key time."""
+    ok = (F.col("file_reason").isNull() & F.col("city_reason").isNull()
+          & F.col("known") & F.col("count").isNotNull())
+    return responses.where(ok).select(
+        F.col("path").alias("source_path"), F.col("key_ns").alias("ingestion_timestamp"),
+        "city", "place_type", "rating_filter", "count")
+
+
 def snapshot_rejects(files: DataFrame, categories: DataFrame) -> DataFrame:
     """What flattening cannot use: one reason per rejected file, city or response.
 
@@ -228,7 +246,11 @@ def snapshot_rejects(files: DataFrame, categories: DataFrame) -> DataFrame:
     usable city that yields no count ("bad_count" when a count or a first
     insights element is there but unusable, else "no_count").
     """
-    rows = _response_rows(files, categories, with_key_check=True)
+    return rejects_of(_response_rows(files, categories, with_key_check=True))
+
+
+def rejects_of(rows: DataFrame) -> DataFrame:
+    """The rejects of a ``response_rows`` frame."""
     bad_response = F.col("known") & F.col("count").isNull()
     reason = F.coalesce(F.col("file_reason"), F.col("city_reason"),
                         F.when(bad_response, F.when(F.col("present"), "bad_count").otherwise("no_count")))

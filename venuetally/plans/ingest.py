@@ -89,12 +89,15 @@ def ingest_backfill(spark: SparkSession, files: DataFrame, categories: DataFrame
     rows of this run (with ``source_path``).
     """
     todo = files.join(S.unprocessed_files(files, ledger).select("path"), "path", "left_semi")
-    rows = S.normalize_by_key_time(todo, categories)
-    append_history(rows, history_store)
+    # One parse serves both the history rows and the rejects; the cache is
+    # rebuilt from its lineage if an executor is lost.
+    parsed = S.response_rows(todo, categories).persist()
+    append_history(S.rows_by_key_time(parsed), history_store)
     if rejects_store:
         stamp = int(run_time.timestamp() * 1e9)
-        stores.append_rows(S.snapshot_rejects(todo, categories).withColumn("run_ns", F.lit(stamp)),
+        stores.append_rows(S.rejects_of(parsed).withColumn("run_ns", F.lit(stamp)),
                            rejects_store, "run_ns")
+    parsed.unpersist()
     written = (stores.read_store(spark, history_store, schemas.HISTORY_STORE)
                .join(todo.select(F.col("path").alias("source_path")), "source_path", "left_semi"))
     stores.append_ledger(mark_processed(ledger, written.select(F.col("source_path").alias("path")),

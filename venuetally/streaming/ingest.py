@@ -40,10 +40,11 @@ def start_ingest_stream(files: DataFrame, categories: DataFrame, base_ledger: Da
         batch = batch.persist()
         ledger = stores.read_ledger(spark, ledger_store, base_ledger)
         todo = batch.join(ledger.select("path").distinct(), "path", "left_anti")
-        rows = S.normalize_by_key_time(todo, categories)
-        append_history(rows, history_store)
-        rejects = S.snapshot_rejects(todo, categories).withColumn("epoch", F.lit(epoch).cast("long"))
+        parsed = S.response_rows(todo, categories).persist()
+        append_history(S.rows_by_key_time(parsed), history_store)
+        rejects = S.rejects_of(parsed).withColumn("epoch", F.lit(epoch).cast("long"))
         stores.append_rows(rejects, rejects_store, "epoch")
+        parsed.unpersist()
         written = (stores.read_store(spark, history_store, schemas.HISTORY_STORE)
                    .join(todo.select(F.col("path").alias("source_path")), "source_path", "left_semi")
                    .select(F.col("source_path").alias("path")))
