@@ -186,3 +186,16 @@ def test_read_snapshots_round_trip(spark, odd_files):
     assert docs["2025-08-02"] == ODD_DOC
     assert docs["2025-08-03"] == [1, 2]
     assert "2025-08-04" not in docs
+
+
+def test_decode_categories(spark, odd_files):
+    cats = default_categories(spark)
+    got = {(r.path[10:20], r.city, r.category): (r.place_type, r.rating_filter)
+           for r in S.decode_categories(odd_files, cats).collect()}
+    assert got[("2025-08-02", "Good", "cafes")] == ("cafe", None)
+    assert got[("2025-08-02", "Good", "excellent_cafes")] == ("cafe", 4.5)
+    assert got[("2025-08-02", "NullError", "cafes")] == ("cafe", None)
+    assert not any(c in ("bars", "Error", "error") for _, _, c in got)
+    with_bars = cats.unionByName(spark.createDataFrame([(5, "bars", "bar", None)], schemas.CATEGORIES))
+    decoded = {(r.city, r.category) for r in S.decode_categories(odd_files, with_bars).collect()}
+    assert ("Good", "bars") in decoded
