@@ -14,5 +14,5 @@ def test_materialize_writes_under_the_checkpoint_root(spark):
     root = session.checkpoint_root(spark)
     out = session.materialize(df, "probe")
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, None)]
-    assert all(f.startswith("file:" + root) or f.startswith(root) for f in out.inputFiles())
+    assert out.inputFiles() and all(root in f for f in out.inputFiles())
     assert session.work_dir(spark, "x") != session.work_dir(spark, "x")
