@@ -25,8 +25,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality_rules.judge(docs.select("*", F.struct(*docs.columns).alias("__document")))
-    return judged.filter("kept").select("__document.*")
+    return quality_rules.keep_good(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ no user functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from venuetally.llm import common
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 
 # Frequent short words of English, French, German and Spanish prose.
@@ -51,48 +53,60 @@ RULES = (
 )
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Add the counts that the rules build on, for the whole ``text``.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, wherever the optimizer moves it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def repeated_words(words: Column) -> Column:
+    """How many of the words are in three-word windows that occur twice or more."""
+    # Windows as (hash, place), sorted, so that equal ones stand side by side.
+    window = lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(3))).alias("hash"), i.alias("at"))
+    windows = F.when(F.size(words) >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
+                     ).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
+
+    def covered(sorted_: Column) -> Column:
+        same = lambda w, i: F.coalesce(F.get(sorted_, i)["hash"] == w["hash"], F.lit(False))
+        found = F.sort_array(F.transform(F.filter(sorted_, lambda w, i: same(w, i - 1) | same(w, i + 1)),
+                                         lambda w: w["at"]))
+        # Each window covers three places, less those that the one before covers.
+        return F.aggregate(found, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), lambda s, at: F.struct(
+            (s["n"] + F.least(F.lit(3), at - s["last"])).alias("n"), at.alias("last")), lambda s: s["n"])
+
+    return bound(windows, covered)
+
+
+def counts(text: Column) -> Column:
+    """What the rules build on, counted over the whole text, as one struct.
 
     n_words and word_chars (their code points), n_symbols, n_lines (with a
     word), n_dup_lines (equal to an earlier one), n_repeat_words (in a
     three-word window that occurs twice or more) and n_stop_words, all long.
-    Null texts count as empty.
+    A null text counts as empty.
     """
-    text = common.text_or_empty()
-    words, lines, windows = "__words", "__lines", "__windows"
-    split = docs.withColumns({
-        words: F.array_remove(F.split(text, WHITE_SPACE), ""),
-        lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-    })
-    # Windows as (hash, place), sorted, so that equal ones stand side by side.
-    last = F.size(words) - 3
-    window = lambda i: F.struct(F.xxhash64(*(F.get(F.col(words), i + k) for k in range(3))).alias("hash"),
-                                i.alias("at"))
-    split = split.withColumn(windows, F.when(last >= 0, F.sort_array(F.transform(
-        F.sequence(F.lit(0), last), window))).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>")))
-    repeated = F.sort_array(F.transform(F.filter(windows, lambda w, i: (
-        F.coalesce(F.get(F.col(windows), i - 1)["hash"] == w["hash"], F.lit(False))
-        | F.coalesce(F.get(F.col(windows), i + 1)["hash"] == w["hash"], F.lit(False)))), lambda w: w["at"]))
-    # Places covered by windows of three: each adds what the one before left open.
-    covered = F.aggregate(repeated, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), lambda s, at: F.struct(
-        (s["n"] + F.least(F.lit(3), at - s["last"])).alias("n"), at.alias("last")), lambda s: s["n"])
-    return split.withColumns({k: v.cast("long") for k, v in {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, "")),
-        "n_lines": F.size(lines),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": covered,
-        "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))),
-    }.items()}).drop(words, lines, windows)
-
-
-def ratios() -> dict[str, Column]:
+    def count(parts: Column) -> Column:
+        text, words, lines = parts["text"], parts["words"], parts["lines"]
+        return F.struct(*(v.cast("long").alias(k) for k, v in {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, "")),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": repeated_words(words),
+            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))),
+        }.items()))
+
+    whole = F.coalesce(text, F.lit(""))
+    return bound(F.struct(
+        whole.alias("text"), F.array_remove(F.split(whole, WHITE_SPACE), "").alias("words"),
+        F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD)).alias("lines")), count)
+
+
+def ratios(of: Column) -> dict[str, Column]:
     """The measures that rules may name; null where a text has no words or lines."""
-    share = lambda part, whole: F.try_divide(F.col(part), F.col(whole))
+    share = lambda part, whole: F.try_divide(of[part], of[whole])
     return {
-        "n_words": F.col("n_words").cast("double"),
+        "n_words": of["n_words"].cast("double"),
         "word_length": share("word_chars", "n_words"),
         "symbol_ratio": share("n_symbols", "n_words"),
         "stop_word_ratio": share("n_stop_words", "n_words"),
@@ -101,26 +115,32 @@ def ratios() -> dict[str, Column]:
     }
 
 
-def passes(rules: tuple[Rule, ...] = RULES) -> Column:
-    """One condition for all ``rules``; a measure that is null breaks none."""
-    of = ratios()
-    kept = F.lit(True)
+def verdict(of: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """(base_failed, kept) for ``counts``: too short or too repetitive texts
+    fail; others are kept if they break no rule. A null measure breaks none."""
+    failed = (of["n_words"] < LEAST_WORDS) | (of["n_repeat_words"] > MOST_REPEATED * of["n_words"])
+    measures, kept = ratios(of), ~failed
     for rule in rules:
         if rule.least > -math.inf:
-            kept &= F.coalesce(of[rule.measure] >= rule.least, F.lit(True))
+            kept &= F.coalesce(measures[rule.measure] >= rule.least, F.lit(True))
         if rule.most < math.inf:
-            kept &= F.coalesce(of[rule.measure] <= rule.most, F.lit(True))
-    return kept
+            kept &= F.coalesce(measures[rule.measure] <= rule.most, F.lit(True))
+    return F.struct(failed.alias("base_failed"), kept.alias("kept"))
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``measure`` with base_failed (too short or too repetitive) and kept.
+    """doc_id with the counts of ``text``, base_failed and kept.
 
     Empty and null texts fail. Repeated rows are judged each, and an empty
     table gives no rows.
     """
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return measure(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(rules))
+    judged = bound(counts(F.col("text")), lambda c: F.struct(c.alias("counts"), verdict(c, rules).alias("verdict")))
+    return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.counts.*", "judged.verdict.*")
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` the rules keep, with all columns."""
+    return docs.filter(bound(counts(F.col("text")), lambda c: verdict(c, rules)["kept"]))
 
 
 def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
