@@ -47,6 +47,10 @@ def test_ingest_latest_once(spark, tmp_dir):
         "cafe_restaurant_data_20250806_050000.json"]
     again = ingest.ingest_latest(spark, files, cats, stores.read_ledger(spark, l), h, l, None, 8)
     assert again.count() == 0
+    # The ledger store is consulted even if the caller's ledger is old.
+    same = ingest.ingest_latest(spark, files, cats, _empty_ledger(spark), h, l, None, 9)
+    assert same.count() == 0
+    assert stores.read_ledger(spark, l).count() == 1
     assert stores.read_history(spark, h).count() == 2
     assert stores.read_ledger(spark, l).count() == 1
 

@@ -74,7 +74,12 @@ def clean_integer(v: Column) -> Column:
     integer; NULL for anything else (fractions, booleans, other text, null,
     values out of range)."""
     s = F.try_variant_get(v, "$", "string")
-    return F.when(s.rlike(CLEAN_INTEGER), s.try_cast("long"))
+    return F.when(_may_be_integer(v) & s.rlike(CLEAN_INTEGER), s.try_cast("long"))
+
+
+def _may_be_integer(v: Column) -> Column:
+    """Whether the value is written as an integer or as text: 12.0 is neither."""
+    return F.schema_of_variant(v).isin("BIGINT", "STRING")
 
 
 def direct_count(resp: Column) -> Column:
@@ -115,6 +120,6 @@ def with_count(df: DataFrame, resp: str, out: str, present: str | None = None) -
     staged = (staged.withColumn("_raw", F.when(F.col("_direct").isNotNull(), F.col("_direct"))
                                 .otherwise(F.try_variant_get(F.col("_first"), "$.count", "variant")))
               .withColumn("_text", F.try_variant_get(F.col("_raw"), "$", "string")))
-    return (staged.withColumn(out, F.when(F.col("_text").rlike(CLEAN_INTEGER),
+    return (staged.withColumn(out, F.when(_may_be_integer(F.col("_raw")) & F.col("_text").rlike(CLEAN_INTEGER),
                                           F.col("_text").try_cast("long")))
             .drop("_direct", "_first", "_raw", "_text"))

@@ -13,8 +13,7 @@ NS_PER_HOUR = 3_600_000_000_000
 
 def floor_div(x: Column, d: int) -> Column:
     """Exact floor division of a long by a positive constant."""
-    exact = (x - F.pmod(x, F.lit(d))).cast("decimal(38,0)")
-    return (exact / F.lit(d).cast("decimal(38,0)")).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d).cast("long"))
 
 
 def readable_timestamp(ns: Column) -> Column:

@@ -5,18 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the category table. It is a short, fixed list of counts to
-# fetch; the bound is checked before it is broadcast to every task.
-MAX_CATEGORIES = 1000
-
-
-def bounded_categories(categories: DataFrame) -> DataFrame:
-    """The category table, broadcast after checking it is small."""
-    n = categories.limit(MAX_CATEGORIES + 1).count()
-    if n > MAX_CATEGORIES:
-        raise ValueError(f"category table has more than {MAX_CATEGORIES} rows")
-    return F.broadcast(categories)
-
 
 def place_catalog(places: DataFrame) -> DataFrame:
     """Cities and region ids as given; rows missing either are left out."""
@@ -52,10 +40,10 @@ def select_cities(places: DataFrame, names: list[str] | None = None) -> DataFram
 def request_plan(places: DataFrame, categories: DataFrame) -> DataFrame:
     """Every catalog row paired with every category, in call order.
 
-    The category list is small and bounded, so each task pairs its own
-    catalog rows with the broadcast list.
+    The result is the product by definition. Spark broadcasts the category
+    list when it is small, as it usually is.
     """
-    cats = bounded_categories(categories.select("position", "category", "place_type", "rating_filter"))
+    cats = categories.select("position", "category", "place_type", "rating_filter")
     return (places.select("place_id", "city").crossJoin(cats)
             .select("place_id", "city", "position", "category", "place_type", "rating_filter"))
 

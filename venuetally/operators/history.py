@@ -109,3 +109,24 @@ def city_excellence_trend(history: DataFrame) -> DataFrame:
             .select("city", "place_type", TS, "total_count", "excellent_count",
                     "excellence_percentage", "prev_percentage",
                     (F.col("excellence_percentage") - F.col("prev_percentage")).alias("change")))
+
+
+def catalog_coverage(places: DataFrame, additions: DataFrame, history: DataFrame, days: int = 7) -> DataFrame:
+    """Catalog entries without any history batch, or with none in the last ``days``.
+
+    The catalog is ``places`` and ``additions`` together; an entry in both has
+    the city of the additions. A city's newest batch may be of any type; it is
+    "stale" if more than ``days`` before the newest batch of all, and "never"
+    if there is none. Both sides of the join hold one row for each city or
+    entry, however long a city's history is.
+    """
+    entries = places.select("place_id", F.struct(F.lit(0).alias("order"), "city").alias("entry")).unionByName(
+        additions.select("place_id", F.struct(F.lit(1).alias("order"), "city").alias("entry")))
+    catalog = entries.groupBy("place_id").agg(F.max("entry")["city"].alias("city"))
+    last = history.groupBy("city").agg(F.max("ingestion_timestamp").alias("last_ns"))
+    newest = history.agg(F.max("ingestion_timestamp").alias("newest_ns"))
+    lag = F.col("newest_ns") - F.col("last_ns")
+    return (catalog.join(last, "city", "left").crossJoin(newest)
+            .where(F.col("last_ns").isNull() | (lag > days * T.NS_PER_DAY))
+            .select("place_id", "city", F.when(F.col("last_ns").isNull(), "never").otherwise("stale").alias("status"),
+                    "last_ns", T.floor_div(lag, T.NS_PER_DAY).alias("lag_days")))

@@ -63,10 +63,9 @@ def city_days(responses: DataFrame) -> DataFrame:
                          F.min_by(F.when(failed, F.col("error")),
                                   F.when(failed, _call_order())).alias("first_error"),
                          F.min(F.when(failed, _call_order())).alias("error_order")))
-    return (per_category.groupBy("run_day", "city")
+    return (with_body(per_category).groupBy("run_day", "city")
             .agg(F.min_by("first_error", "error_order").alias("error"),
-                 F.map_from_entries(F.collect_list(F.struct(
-                     "category", F.try_parse_json(F.col("response"))))).alias("bodies")))
+                 F.map_from_entries(F.collect_list(F.struct("category", "body"))).alias("bodies")))
 
 
 def assemble_snapshots(responses: DataFrame) -> DataFrame:

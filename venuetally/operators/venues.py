@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuetally.functions import time as T
-from venuetally.operators.catalog import bounded_categories
 
 # Accuracy settings of the sketches: relative standard deviation of the
 # distinct-count estimate, and the quantile sketch size (error ~ 1/accuracy).
@@ -19,8 +18,12 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# White space that feeds leave around a type.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def clean_type(c):
-    return F.lower(F.trim(c))
+    return F.lower(F.trim(c, F.lit(WHITE_SPACE)))
 
 
 def latest_listings(venues: DataFrame) -> DataFrame:
@@ -61,11 +64,13 @@ def venue_counts(venues: DataFrame, places: DataFrame, categories: DataFrame) ->
        its rows qualifies, i.e. if its best rating does.
     2. The small category list joins by type; qualifying venues are counted
        per (date, region, category) with a partial aggregation.
-    3. Every observed (date, region) pair meets every category (a bounded
-       broadcast list) so that zero counts are kept; the counts join on.
-    4. The catalog joins the much smaller result; regions outside it drop.
+    3. Every observed (date, region) pair meets every category so that zero
+       counts are kept; the counts join on.
+    4. The catalog adds the city. Regions outside it drop before any shuffle.
     """
-    cats = bounded_categories(categories.select("category", "place_type", "rating_filter"))
+    cats = categories.select("category", "place_type", "rating_filter")
+    catalog = places.where(F.col("place_id").isNotNull()).select("place_id", "city")
+    venues = venues.join(catalog, "place_id", "left_semi")
     per_type = (venues.select("venue_id", "snapshot_date", "place_id",
                               F.explode_outer(F.array_distinct("types")).alias("place_type"), "rating")
                 .groupBy("snapshot_date", "place_id", "place_type", "venue_id")
@@ -75,9 +80,8 @@ def venue_counts(venues: DataFrame, places: DataFrame, categories: DataFrame) ->
             .where(rf.isNull() | (rf == 0) | (F.col("rating") >= rf))
             .groupBy("snapshot_date", "place_id", "category")
             .agg(F.count(F.lit(1)).alias("hits")))
-    observed = per_type.select("snapshot_date", "place_id").distinct()
+    observed = venues.select("snapshot_date", "place_id").distinct()
     grid = observed.crossJoin(cats)
-    catalog = places.where(F.col("place_id").isNotNull()).select("place_id", "city")
     return (grid.join(hits, ["snapshot_date", "place_id", "category"], "left")
             .join(catalog, "place_id")
             .select("snapshot_date", "place_id", "city", "category", "place_type", "rating_filter",

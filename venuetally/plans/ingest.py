@@ -25,6 +25,7 @@ from venuetally import schemas
 from venuetally.functions import paths as P
 from venuetally.functions import time as T
 from venuetally.operators import snapshots as S
+from venuetally.session import materialize
 from venuetally.sources import stores
 
 RUN_HOUR = 6  # the daily job runs at 06:00 UTC
@@ -54,9 +55,11 @@ def ingest_latest(spark: SparkSession, files: DataFrame, categories: DataFrame,
                   run_ns: int, prefix: str = "") -> DataFrame:
     """Flatten the newest snapshot file once into the history.
 
-    Nothing is written or marked when the newest file is already in the
-    ledger or yields no rows. Returns the rows written (five columns).
+    Nothing is written or marked when the newest file is already in
+    ``ledger`` or the ledger store, or yields no rows. Returns the rows
+    written (five columns).
     """
+    ledger = stores.read_ledger(spark, ledger_store, ledger)
     empty = spark.createDataFrame([], schemas.HISTORY)
     newest = S.latest_snapshot_file(files, prefix).collect()
     if not newest:
@@ -88,18 +91,18 @@ def ingest_backfill(spark: SparkSession, files: DataFrame, categories: DataFrame
     stops before marking is rewritten in place by the next run. Returns the
     rows of this run (with ``source_path``).
     """
+    ledger = stores.read_ledger(spark, ledger_store, ledger)
     todo = files.join(S.unprocessed_files(files, ledger).select("path"), "path", "left_semi")
     # One parse serves both the history rows and the rejects; the cache is
     # rebuilt from its lineage if an executor is lost.
     parsed = S.response_rows(todo, categories).persist()
-    append_history(S.rows_by_key_time(parsed), history_store)
+    written = materialize(S.rows_by_key_time(parsed), "backfill")
+    append_history(written, history_store)
     if rejects_store:
         stamp = int(run_time.timestamp() * 1e9)
         stores.append_rows(S.rejects_of(parsed).withColumn("run_ns", F.lit(stamp)),
                            rejects_store, "run_ns")
     parsed.unpersist()
-    written = (stores.read_store(spark, history_store, schemas.HISTORY_STORE)
-               .join(todo.select(F.col("path").alias("source_path")), "source_path", "left_semi"))
     stores.append_ledger(mark_processed(ledger, written.select(F.col("source_path").alias("path")),
                                         run_time), ledger_store)
     return written.select("source_path", *schemas.HISTORY_COLUMNS)

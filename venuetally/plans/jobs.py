@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuetally import session
+from venuetally import schemas, session
 from venuetally.functions import time as T
 from venuetally.operators import catalog as C
 from venuetally.operators import history as H
@@ -32,6 +32,9 @@ from venuetally.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
+# Catalog database of the tables that jobs replace.
+DATABASE = "venuetally_db"
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     session.configure(spark)
@@ -48,8 +51,7 @@ def _newest_listing_day(venues: DataFrame) -> dt.date:
 
 def _newest_upload_ns(files: DataFrame) -> int:
     """Upload time of the newest snapshot candidate, in epoch ns."""
-    ts = _scalar(S.candidates(files).agg(F.max("modified_at")))
-    return int(ts.replace(tzinfo=ts.tzinfo or UTC).timestamp() * 1e6) * 1000 if ts else 0
+    return (_scalar(S.candidates(files).agg(F.max(F.unix_micros("modified_at")))) or 0) * 1000
 
 
 def _newest_batch_ns(history: DataFrame) -> int | None:
@@ -203,7 +205,9 @@ def failed_city_report(spark, root):
 
 
 def snapshot_rejects(spark, root):
-    return S.snapshot_rejects(_t(spark, root, "snapshots"), _t(spark, root, "categories"))
+    """What flattening can't use, kept as a table of its own."""
+    return session.materialize(S.snapshot_rejects(_t(spark, root, "snapshots"), _t(spark, root, "categories")),
+                               "snapshot_rejects")
 
 
 def ingestion_summary(spark, root):
@@ -220,8 +224,7 @@ def normalize_snapshots(spark, root):
 # --- history writes ----------------------------------------------------------
 
 def append_history(spark, root):
-    """Append the newest snapshot file's batch (written twice: the second
-    write replaces the first) and return the whole history afterwards."""
+    """Append the newest snapshot file's batch and return the whole history afterwards."""
     files = _t(spark, root, "snapshots")
     history = _t(spark, root, "count_history")
     store = session.work_dir(spark, "history")
@@ -230,7 +233,6 @@ def append_history(spark, root):
         chosen = files.where(F.col("path") == newest[0]["path"])
         batch = S.normalize_snapshots(chosen, _t(spark, root, "categories"), _newest_upload_ns(files))
         ingest.append_history(batch, store)
-        ingest.append_history(batch, store)
     return stores.read_history(spark, store, history)
 
 
@@ -244,17 +246,14 @@ def union_history(spark, root):
 def load_table(spark, root):
     work = session.work_dir(spark, "catalog")
     return serve.load_table(spark, f"{root.rstrip('/')}/count_history.parquet",
-                            "venuetally_db.count_history", f"{work}/venuetally_db")
+                            f"{DATABASE}.count_history", f"{work}/venuetally_db")
 
 
 def mark_processed(spark, root):
-    """Mark every unprocessed candidate; returns the ledger after the run."""
-    files, ledger = _t(spark, root, "snapshots"), _t(spark, root, "ledger")
-    store = session.work_dir(spark, "ledger")
-    run_time = dt.datetime.fromtimestamp(_newest_upload_ns(files) / 1e9, UTC)
-    marks = ingest.mark_processed(ledger, S.unprocessed_files(files, ledger), run_time)
-    stores.append_ledger(marks, store)
-    return stores.read_ledger(spark, store, ledger)
+    """The ledger after all unprocessed files were ingested: only files whose
+    rows are in the history are marked."""
+    ingest_backfill(spark, root, work := session.work_dir(spark, "marks"))
+    return stores.read_ledger(spark, f"{work}/ledger", _t(spark, root, "ledger"))
 
 
 def ingest_latest(spark, root):
@@ -265,9 +264,9 @@ def ingest_latest(spark, root):
                                 _newest_upload_ns(files))
 
 
-def ingest_backfill(spark, root):
+def ingest_backfill(spark, root, work=None):
     files = _t(spark, root, "snapshots")
-    work = session.work_dir(spark, "backfill")
+    work = work or session.work_dir(spark, "backfill")
     run_time = dt.datetime.fromtimestamp(_newest_upload_ns(files) / 1e9, UTC)
     return ingest.ingest_backfill(spark, files, _t(spark, root, "categories"),
                                   _t(spark, root, "ledger"), f"{work}/history", f"{work}/ledger",
@@ -309,9 +308,9 @@ def place_type_display(spark, root):
 
 
 def dashboard_metrics(spark, root):
-    """The metrics table, written (replacing any earlier one) and read back."""
-    table = session.work_dir(spark, "dashboard_metrics")
-    return serve.write_metrics(M.dashboard_metrics(_t(spark, root, "count_history")), table)
+    """The metrics table in the catalog, replaced on each run."""
+    metrics = M.dashboard_metrics(_t(spark, root, "count_history")).select(*schemas.METRICS_COLUMNS)
+    return serve.replace_table(metrics, f"{DATABASE}.dashboard_metrics", session.work_dir(spark, "catalog"))
 
 
 def ordered_metrics(spark, root):
@@ -335,6 +334,11 @@ def city_excellence_trend(spark, root):
     return H.city_excellence_trend(_t(spark, root, "count_history"))
 
 
+def catalog_coverage(spark, root):
+    return H.catalog_coverage(_t(spark, root, "places"), _t(spark, root, "catalog_additions"),
+                              _t(spark, root, "count_history"))
+
+
 def stale_cities(spark, root):
     return H.stale_cities(_t(spark, root, "count_history"))
 
@@ -391,8 +395,9 @@ def export_summary(spark, root):
 
 
 def export_metrics(spark, root):
-    work = session.work_dir(spark, "export")
-    return serve.export_metrics(_metrics(spark, root), f"{work}/serving", f"{work}/summary")
+    """The serving copy, in the same folder on each run, so that it is replaced."""
+    serving = f"{session.checkpoint_root(spark)}/serving"
+    return serve.export_metrics(_metrics(spark, root), f"{serving}/dashboard_metrics", f"{serving}/summary")
 
 
 def dashboard_data(spark, root):

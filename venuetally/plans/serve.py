@@ -4,7 +4,6 @@ dashboard datasets, plus loading the history into the session catalog."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuetally import schemas
 from venuetally.operators import reports
@@ -48,17 +47,25 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def load_table(spark: SparkSession, history_path: str, table: str,
-               database_location: str | None = None) -> DataFrame:
-    """Replace catalog table ``table`` (``db.name``) with the history files.
+def replace_table(rows: DataFrame, table: str, database_location: str | None = None) -> DataFrame:
+    """Replace catalog table ``table`` (``db.name``) with ``rows`` and read it back.
 
-    The database is created if missing; the files are read with the
-    declared schema, never inferred; the table is overwritten, not appended.
+    The database is created if missing, at ``database_location`` if given.
     """
+    spark = rows.sparkSession
     if "." in table:
-        db = table.split(".", 1)[0]
         where = f" LOCATION '{database_location}'" if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
-    rows = spark.read.schema(schemas.HISTORY).parquet(history_path)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.', 1)[0]}`{where}")
     rows.write.mode("overwrite").saveAsTable(_quote(table))
-    return spark.table(_quote(table)).select(*[F.col(c) for c in schemas.HISTORY_COLUMNS])
+    return spark.table(_quote(table)).select(*rows.columns)
+
+
+def load_table(spark: SparkSession, history_path: str, table: str,
+               database_location: str | None = None) -> DataFrame:
+    """Replace catalog table ``table`` (``db.name``) with the history files.
+
+    The files are read with the declared schema, never inferred; the table is
+    overwritten, not appended.
+    """
+    rows = spark.read.schema(schemas.HISTORY).parquet(history_path).select(*schemas.HISTORY_COLUMNS)
+    return replace_table(rows, table, database_location)

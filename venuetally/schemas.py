@@ -97,6 +97,7 @@ REJECTS = T.StructType([
 
 TABLES = {
     "places": PLACES,
+    "catalog_additions": PLACES,
     "categories": CATEGORIES,
     "venues": VENUES,
     "responses": RESPONSES,

@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 
 from venuetally.sources import files
 
+# How long after its modification time a landed file is still taken by a stream.
+# Spark's default of a week would drop files that arrive with old dates.
+MAX_FILE_AGE = "36500d"
+
 # Schema of Spark's binary file source, declared for streaming reads.
 BINARY_FILE = T.StructType([
     T.StructField("path", T.StringType()),
@@ -43,7 +47,7 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 def stream_landing(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The landing area as a stream: each new file arrives once."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return as_snapshots(reader.load(root), files.qualified(spark, root))

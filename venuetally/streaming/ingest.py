@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuetally import schemas
 from venuetally.operators import snapshots as S
 from venuetally.plans.ingest import append_history, mark_processed
+from venuetally.session import materialize
 from venuetally.sources import stores
 
 
@@ -41,15 +41,13 @@ def start_ingest_stream(files: DataFrame, categories: DataFrame, base_ledger: Da
         ledger = stores.read_ledger(spark, ledger_store, base_ledger)
         todo = batch.join(ledger.select("path").distinct(), "path", "left_anti")
         parsed = S.response_rows(todo, categories).persist()
-        append_history(S.rows_by_key_time(parsed), history_store)
+        written = materialize(S.rows_by_key_time(parsed), "stream_batch")
+        append_history(written, history_store)
         rejects = S.rejects_of(parsed).withColumn("epoch", F.lit(epoch).cast("long"))
         stores.append_rows(rejects, rejects_store, "epoch")
         parsed.unpersist()
-        written = (stores.read_store(spark, history_store, schemas.HISTORY_STORE)
-                   .join(todo.select(F.col("path").alias("source_path")), "source_path", "left_semi")
-                   .select(F.col("source_path").alias("path")))
-        stores.append_ledger(mark_processed(ledger, written, dt.datetime.now(dt.timezone.utc)),
-                             ledger_store)
+        done = written.select(F.col("source_path").alias("path"))
+        stores.append_ledger(mark_processed(ledger, done, dt.datetime.now(dt.timezone.utc)), ledger_store)
         batch.unpersist()
 
     return _start(files, each_batch, checkpoint, available_now, "ingest_stream")
