@@ -163,7 +163,7 @@ def template_nodes(pages: DataFrame) -> DataFrame:
     def importance(kind: str) -> DataFrame:
         n = F.sum("count")
         return (seen.groupBy("host", "node", kind).count().groupBy("host", "node")
-                .agg(n.alias("pages"), (1 - F.sum(F.col("count") * F.log("count")) / n / F.log(n)).alias(kind)))
+                .agg(n.alias("pages"), (1 - F.try_divide(F.sum(F.col("count") * F.log("count")), n * F.log(n))).alias(kind)))
 
     low = (importance("content").filter((F.col("pages") >= LEAST_PAGES) & (F.col("content") < LEAST_IMPORTANCE))
            .join(importance("layout").drop("pages"), ["host", "node"]).filter(F.col("layout") < LEAST_IMPORTANCE))
