@@ -18,7 +18,7 @@ import numpy as np
 import regex
 
 # Words kept by each of the two caches of a Python worker; full caches start anew.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 # Id that ends each document.
 END_ID = 1
