@@ -22,12 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuetally.llm import common
+from venuetally.session import materialize
 
 # Entropy of a node, as a share of the highest possible, below which it's a
 # template, and the different pages a host needs for that to count.
 LEAST_IMPORTANCE = 0.1
 LEAST_PAGES = 10
 
+# A host with over 1 / HOT_SHARE of all pages has its templates broadcast, so that
+# its pages aren't brought together. There are fewer than HOT_SHARE such hosts.
+HOT_SHARE = 500
+
 # Comments, declarations, tags with quoted attributes, and a tag cut off at the end.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
                     re.DOTALL)
@@ -167,7 +172,22 @@ def template_nodes(pages: DataFrame) -> DataFrame:
 
     low = (importance("content").filter((F.col("pages") >= LEAST_PAGES) & (F.col("content") < LEAST_IMPORTANCE))
            .join(importance("layout").drop("pages"), ["host", "node"]).filter(F.col("layout") < LEAST_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_set("node").alias("__nodes"))
+    return low.groupBy("host").agg(F.collect_set("node").alias("nodes"))
+
+
+def with_templates(pages: DataFrame) -> DataFrame:
+    """``pages`` with column __nodes: the template nodes of their host, or null.
+
+    Only pages of hosts that aren't hot are shuffled by their host.
+    """
+    templates = materialize(template_nodes(pages), "templates").select(
+        F.col("host").alias("__host"), F.col("nodes").alias("__nodes"))
+    found = pages.withColumn("__host", site_host())
+    least = pages.count() / HOT_SHARE
+    hot = F.broadcast(materialize(found.groupBy("__host").count().filter(F.col("count") > least).select("__host")
+                                  .join(templates, "__host", "left"), "hot-templates"))
+    others = found.join(hot, "__host", "left_anti").join(templates, "__host", "left")
+    return found.join(hot, "__host").unionByName(others).drop("__host")
 
 
 def main_text(page: str | None, templates: set[int]) -> str:
@@ -186,9 +206,7 @@ def extract_text(pages: DataFrame, name: str = "text") -> DataFrame:
     def extract(html_: pd.Series, nodes: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, set() if n is None else set(n)) for h, n in zip(html_, nodes)], dtype=object)
 
-    found = pages.withColumn("__host", site_host())
-    templates = template_nodes(pages).withColumnRenamed("host", "__host")
-    return found.join(templates, "__host", "left").withColumn(name, extract("html", "__nodes")).drop("__host", "__nodes")
+    return with_templates(pages).withColumn(name, extract("html", "__nodes")).drop("__nodes")
 
 
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
