@@ -50,24 +50,56 @@ class PieceTransducer:
             raise ValueError("only models whose pieces begin with their spaces can be compiled")
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in size if model.is_byte(i)}
-        self.longest = max(map(len, self.ids))
+        # Length of the longest piece that begins with the same three characters.
+        self.longest: dict[str, int] = {}
+        for piece in sorted(self.ids, key=len):
+            self.longest[piece[:3]] = len(piece)
         self.output = [b""] * len(size)
         for piece, i in self.ids.items():
             self.output[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
             self.output[i] = bytes([byte])
+        self.merges = functools.lru_cache(maxsize=CACHED_WORDS)(self._merges)
         self.may_follow = functools.lru_cache(maxsize=CACHED_WORDS)(self._may_follow)
         self.words: dict[str, bytes] = {}
 
-    def _may_follow(self, one: str, other: str) -> bool:
-        """Whether merging ends with these two pieces side by side."""
-        parts = list(one + other)
+    def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """The merges that make up a piece, in order: the score of each, and the
+        parts at both ends of the piece before it. None if merging stops early."""
+        parts, steps = list(piece), []
         while len(parts) > 1:
             score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if score == -np.inf:
-                break
+                return None
+            steps.append((score, parts[0], parts[-1]))
             parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-        return parts == [one, other]
+        return [*steps, (-np.inf, piece, piece)]
+
+    def _may_follow(self, one: str, other: str) -> bool:
+        """Whether merging ends with these two pieces side by side.
+
+        Both are merged at once, best score first and leftmost among equals. They
+        stay apart unless the parts that meet between them merge before that ends.
+        """
+        before, after = self.merges(one), self.merges(other)
+        if before is None or after is None:
+            return False
+        i = j = 0
+        while True:
+            (left, _, end), (right, start, _) = before[i], after[j]
+            across = self.scores.get(end + start, -np.inf)
+            if across > left and across >= right:
+                return False
+            if left == right == -np.inf:
+                return True
+            if left >= right:
+                i += 1
+            else:
+                j += 1
+
+    def _longest_arc(self, word: str, at: int) -> int:
+        """The most characters that a piece can have at this place of the word."""
+        return min(self.longest.get(word[at:at + 3], 2), len(word) - at)
 
     def _word(self, word: str) -> bytes:
         """Ids on the shortest path through one word.
@@ -78,7 +110,7 @@ class PieceTransducer:
         trying each place once at most.
         """
         path: list[str] = []
-        at, size = 0, min(self.longest, len(word))
+        at, size = 0, self._longest_arc(word, 0)
         while at < len(word):
             while size:
                 piece = word[at:at + size]
@@ -88,7 +120,7 @@ class PieceTransducer:
             if size:
                 path.append(piece)
                 at += size
-                size = min(self.longest, len(word) - at)
+                size = self._longest_arc(word, at)
             else:
                 at -= len(path[-1])
                 size = len(path.pop()) - 1
