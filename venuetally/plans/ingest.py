@@ -52,16 +52,19 @@ def mark_processed(ledger: DataFrame, paths: DataFrame, run_time: dt.datetime) -
 
 def ingest_latest(spark: SparkSession, files: DataFrame, categories: DataFrame, ledger: DataFrame,
                   history_store: str, ledger_store: str, rejects_store: str | None,
-                  run_ns: int, prefix: str = "") -> DataFrame:
+                  run_ns: int, pattern: str = "") -> DataFrame:
     """Flatten the newest snapshot file once into the history.
 
+    ``pattern`` narrows the choice to paths that begin like it, up to its first
+    "*"; the empty pattern takes all files.
+
     Nothing is written or marked when the newest file is already in
     ``ledger`` or the ledger store, or yields no rows. Returns the rows
     written (five columns).
     """
     ledger = stores.read_ledger(spark, ledger_store, ledger)
     empty = spark.createDataFrame([], schemas.HISTORY)
-    newest = S.latest_snapshot_file(files, prefix).collect()
+    newest = S.latest_snapshot_file(files, P.pattern_prefix(pattern)).collect()
     if not newest:
         return empty
     path = newest[0]["path"]
