@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,7 +53,9 @@ def test_article_text_without_the_rest(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
-def test_branches_that_all_pages_share_are_removed(spark):
+@pytest.mark.parametrize("hot_share", [1, page_text.HOT_SHARE])
+def test_branches_that_all_pages_share_are_removed(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(page_text, "HOT_SHARE", hot_share)  # with 1, no host is hot
     page = "<body><div class='x1'><p>Read our letter</p></div><div class='x2'><p>Text {0}</p><p>Same</p></div></body>"
     rows = [(i, "http://c.example/", page.format(i)) for i in range(30)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
