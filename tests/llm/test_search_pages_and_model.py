@@ -63,6 +63,23 @@ def test_branches_that_all_pages_share_are_removed(spark, monkeypatch, hot_share
     assert got == {i: f"Text {i}\nSame" for i in range(30)}
 
 
+STORY = "<h1>Title</h1><p>A long story about the sea</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body class='has-sidebar'><article>{STORY}</article></body>",
+    f"<body class='has-sidebar'><div>{STORY}</div></body>",
+    f"<div class='content-sidebar-wrap'><article>{STORY}</article><div class='sidebar'>Top ten</div></div>",
+    f"<div class='content-sidebar-wrap'><div>{STORY}</div><div class='sidebar'>Top ten</div></div>",
+    f"<article><div class='content-sidebar-wrap'>{STORY}</div></article>",
+    f"<main id='nav-target'><article class='post comments-open'>{STORY}</article></main>",
+    f"<form id='page'><div class='menu'><a href='/'>{'Home ' * 30}</a></div><div>{STORY}</div></form>",
+    f"<div>{STORY}</div><div id='comments'><article class='comment'>{'I disagree. ' * 30}</article></div>",
+])
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    assert page_text.main_text(page, set()) == "Title\nA long story about the sea"
+
+
 def test_classifier_on_held_out_labels(spark):
     good = lambda i: " ".join(f"the {w}{i} of a calm" for w in ("sea", "sky", "day") * 5)
     bad = lambda i: " ".join(f"BUY{i}!! NOW$$ {w}##" for w in ("WIN", "CASH", "FREE") * 5)

@@ -5,7 +5,8 @@ the same tag, class and ancestors are one node. A node's importance is the entro
 of what it shows on the host's pages, once for its layout (the elements inside) and
 once for its content. Menus and notices look the same everywhere, so branches with
 neither kind of importance are removed from each page, beside elements whose tag
-or class names their role. What is left of the article is the text.
+or class names their role. What is left of the article is the text. Class names of
+elements around the article often name what stands beside it, so they don't count.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -47,7 +49,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head",
           "header", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "option", "p", "pre", "section",
           "select", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
-NO_TEXT = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select", "svg", "template"} | RAW
+NO_TEXT = {"aside", "button", "dialog", "footer", "head", "menu", "nav", "select", "svg", "template"} | RAW
 
 # Parts of class, id and role names that tell the same.
 ROLES = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -55,38 +57,89 @@ ROLES = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "bread
          "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor",
          "sponsored", "subscribe"}
 
+# Those of them that can hold more text than the article.
+LONG_ROLES = {"ad", "ads", "advert", "advertisement", "advertising", "comment", "comments", "consent", "cookie",
+              "cookies", "disqus"}
+
+# Elements around or of the article, whose class names often list what else the page has.
+PAGE_PARTS = {"html", "body", "main", "article"}
+
 # Elements that the start of one of the same kind ends.
 ENDS_ITSELF = {"li", "option", "dt", "dd", "tr", "td", "th"}
 
 
 class Block(NamedTuple):
-    """Text between two block tags: the style nodes around it, from the
-    outside in, whether it belongs to an article, and whether its role is text."""
+    """Text between two block tags: the style nodes around it, from the outside in,
+    the number of the outermost article or main element (0 outside of these),
+    whether its role is text, and its characters outside of links."""
 
     nodes: tuple[int, ...]
-    article: bool
+    article: int
     shown: bool
     text: str
+    length: int
+    roles: tuple[int, ...]
 
 
 class Element(NamedTuple):
+    """An open element. ``roles`` has the numbers of the elements around it, and
+    its own, whose names tell another role than text."""
+
     tag: str
     node: int
-    article: bool
+    article: int
     shown: bool
+    roles: tuple[int, ...]
+
+
+def has_long_role(names: str) -> bool:
+    """Whether one of the names says nothing but a role in ``LONG_ROLES``."""
+    parts = [set(filter(None, NAME_PARTS.split(name))) for name in names.split()]
+    return any(p <= ROLES and p & LONG_ROLES for p in parts)
+
+
+def longest_article(found: list[Block]) -> tuple[int, int]:
+    """Number and length of the longest article; 0 if more text is outside of articles."""
+    lengths = Counter({0: 0})
+    for block in found:
+        lengths[block.article] += block.length
+    outside = lengths.pop(0)
+    number, length = max(lengths.items(), key=lambda a: a[1], default=(0, 0))
+    return (number, length) if length >= outside else (0, 0)
+
+
+def wrappers(found: list[Block], around: dict[int, tuple[int, ...]], long: set[int]) -> set[int]:
+    """The elements named for another role that hold the article all the same:
+    those around the longest article and those around most of the text."""
+    found = [b for b in found if b.shown and long.isdisjoint(b.roles)]
+    number, _ = longest_article(found)
+    lengths = Counter()
+    for block in found:
+        for role in block.roles:
+            lengths[role] += block.length
+    most = sum(b.length for b in found) / 2
+    return {role for role, length in lengths.items() if length > most}.union(around.get(number, ()))
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order, empty ones left out."""
     found: list[Block] = []
-    open_: list[Element] = [Element("", 0, False, True)]
+    open_: list[Element] = [Element("", 0, 0, True, ())]
     parts: list[str] = []
+    # Elements named for a role, those of a long one, and the ones around each article.
+    n_roles, long, around = 0, set(), {}
+    in_link, linked = False, 0
 
     def end_block() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
+        nonlocal linked
+        whole = "".join(parts)
+        text = " ".join(html.unescape(whole).split())
         if text:
-            found.append(Block(tuple(e.node for e in open_[1:]), open_[-1].article, open_[-1].shown, text))
+            # Characters of links are counted as written, white space and references included.
+            found.append(Block(tuple(e.node for e in open_[1:]), open_[-1].article, open_[-1].shown, text,
+                               max(0, len(text) - linked), open_[-1].roles))
+        parts.clear()
+        linked = 0
 
     def close(tags: set[str], within: set[str] = frozenset()) -> None:
         for depth in range(len(open_) - 1, 0, -1):
@@ -99,6 +152,8 @@ def blocks(page: str) -> list[Block]:
     at = 0
     while tag := MARKUP.search(page, at):
         parts.append(page[at:tag.start()])
+        if in_link:
+            linked += tag.start() - at
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
@@ -107,6 +162,8 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(f"</{name}[^>]*(?:>|\\Z)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
+        if name == "a":
+            in_link = not tag[1] and "href" in tag[3].lower()
         if name == "br":
             parts.append(" ")
         if name not in BLOCKS and name not in NO_TEXT:
@@ -120,11 +177,25 @@ def blocks(page: str) -> list[Block]:
                 close({name}, {"ul", "ol", "dl", "table", "select"})
             above = open_[-1]
             names = " ".join(filter(None, (n for m in NAMES.findall(tag[3]) for n in m))).lower()
-            hidden = name in NO_TEXT or name == "header" and not above.article or not ROLES.isdisjoint(NAME_PARTS.split(names))
             node = zlib.crc32(f"{name} {names}".encode("utf-8", "surrogatepass"), above.node)
-            open_.append(Element(name, node, above.article or name in ("article", "main"), above.shown and not hidden))
+            roles = above.roles
+            role = name == "form" or not ROLES.isdisjoint(NAME_PARTS.split(names))
+            if role and (name not in PAGE_PARTS or name == "article" and has_long_role(names)):
+                n_roles += 1
+                roles += (n_roles,)
+                if has_long_role(names):
+                    long.add(n_roles)
+            article = above.article
+            if not article and name in ("article", "main"):
+                article = len(around) + 1
+                around[article] = roles
+            hidden = name in NO_TEXT or name == "header" and not above.article
+            open_.append(Element(name, node, article, above.shown and not hidden, roles))
     parts.append(page[at:])
     end_block()
+    if n_roles:
+        text = wrappers(found, around, long)
+        found = [b._replace(shown=b.shown and text.issuperset(b.roles)) if b.roles else b for b in found]
     return found
 
 
