@@ -63,6 +63,18 @@ def test_branches_that_all_pages_share_are_removed(spark, monkeypatch, hot_share
     assert got == {i: f"Text {i}\nSame" for i in range(30)}
 
 
+def test_hosts_of_near_copies_keep_their_articles(spark):
+    page = "<body><div class='menu'>Menu {0}</div><div class='box'>Offer {0}</div><article><p>{1}</p></article></body>"
+    text = lambda i: "Another story" if i == 7 else "The same story"
+    plain = lambda i: "A correction" if i == 7 else "Read our letter"
+    rows = [(i, "http://d.example/", page.format(i, text(i))) for i in range(40)]
+    rows += [(100 + i, "http://e.example/", f"<body><div class='x1'>{plain(i)}</div><div class='x2'>Text {i}</div></body>")
+             for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got == {i: text(i) for i in range(40)} | {100 + i: f"Text {i}" for i in range(200)} | {107: "A correction\nText 7"}
+
+
 STORY = "<h1>Title</h1><p>A long story about the sea</p>"
 
 

@@ -4,7 +4,7 @@ The elements of all pages of a host are merged into a style tree: elements with
 the same tag, class and ancestors are one node. A node's importance is the entropy
 of what it shows on the host's pages, once for its layout (the elements inside) and
 once for its content. Menus and notices look the same everywhere, so branches with
-neither kind of importance are removed from each page, beside elements whose tag
+neither kind of importance are removed where they show what they repeat, beside elements whose tag
 or class names their role. What is left of the article is the text. Class names of
 elements around the article often name what stands beside it, so they don't count.
 """
@@ -31,6 +31,9 @@ from venuetally.session import materialize
 LEAST_IMPORTANCE = 0.1
 LEAST_PAGES = 10
 
+# Share of a template's pages that a content needs to be one of the repeated ones.
+REPEATED = 0.05
+
 # A host with over 1 / HOT_SHARE of all pages has its templates broadcast, so that
 # its pages aren't brought together. There are fewer than HOT_SHARE such hosts.
 HOT_SHARE = 500
@@ -204,22 +207,28 @@ def site_host(url: str = "url") -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
+def looks(shown: list[Block]) -> dict[int, list[int]]:
+    """Hashes of the layout and the content of each node. That of the content is
+    different for each node."""
+    inside: dict[int, list[int]] = {}
+    for block in shown:
+        text = zlib.crc32(block.text.encode("utf-8", "surrogatepass"))
+        for node in block.nodes:
+            seen = inside.setdefault(node, [0, node])
+            seen[0] = zlib.crc32(b"%d" % block.nodes[-1], seen[0])
+            seen[1] = zlib.crc32(b"%d" % text, seen[1])
+    return inside
+
+
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """host, node, and hashes of its layout, its content and its page, for every page."""
+    """host, node, and hashes of its layout, its content and the page's text, for every page."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                whole = zlib.crc32((page or "").encode("utf-8", "surrogatepass"))
-                inside: dict[int, list[int]] = {}
-                for block in blocks(page or ""):
-                    if block.shown:
-                        text = zlib.crc32(block.text.encode("utf-8", "surrogatepass"))
-                        for node in block.nodes:
-                            seen = inside.setdefault(node, [0, 0])
-                            seen[0] = zlib.crc32(b"%d" % block.nodes[-1], seen[0])
-                            seen[1] = zlib.crc32(b"%d" % text, seen[1])
-                rows += [(host, node, layout, content, whole) for node, (layout, content) in inside.items()]
+                shown = [b for b in blocks(page or "") if b.shown]
+                whole = zlib.crc32(article_text(shown).encode("utf-8", "surrogatepass"))
+                rows += [(host, node, layout, content, whole) for node, (layout, content) in looks(shown).items()]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                                              names=["host", "node", "layout", "content", "page"])
@@ -228,13 +237,15 @@ def style_nodes(pages: DataFrame) -> DataFrame:
             .mapInArrow(read, "host string, node long, layout long, content long, page long"))
 
 
-def template_nodes(pages: DataFrame) -> DataFrame:
-    """(host, nodes): the style nodes of each host without importance.
+def template_contents(pages: DataFrame) -> DataFrame:
+    """(host, contents): what the style nodes without importance repeat on each host.
 
-    Equal pages count once. The entropy of a node with n pages, of which c show
-    the same, is log n - sum(c log c) / n, here as a share of log n.
+    Pages with the same text count once, whatever stands beside it. The entropy of
+    a node with n pages, of which c show the same, is log n - sum(c log c) / n, here
+    as a share of log n.
     """
-    seen = style_nodes(pages).distinct()
+    seen = materialize(style_nodes(pages).groupBy("host", "node", "page").agg(
+        F.min("layout").alias("layout"), F.min("content").alias("content")), "style-nodes")
 
     def importance(kind: str) -> DataFrame:
         n = F.sum("count")
@@ -243,16 +254,19 @@ def template_nodes(pages: DataFrame) -> DataFrame:
 
     low = (importance("content").filter((F.col("pages") >= LEAST_PAGES) & (F.col("content") < LEAST_IMPORTANCE))
            .join(importance("layout").drop("pages"), ["host", "node"]).filter(F.col("layout") < LEAST_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_set("node").alias("nodes"))
+    repeated = (seen.groupBy("host", "node", "content").count().filter("count > 1")
+                .join(low.select("host", "node", "pages"), ["host", "node"])
+                .filter(F.col("count") >= REPEATED * F.col("pages")))
+    return repeated.groupBy("host").agg(F.collect_set("content").alias("contents"))
 
 
 def with_templates(pages: DataFrame) -> DataFrame:
-    """``pages`` with column __nodes: the template nodes of their host, or null.
+    """``pages`` with column __contents: the template contents of their host, or null.
 
     Only pages of hosts that aren't hot are shuffled by their host.
     """
-    templates = materialize(template_nodes(pages), "templates").select(
-        F.col("host").alias("__host"), F.col("nodes").alias("__nodes"))
+    templates = materialize(template_contents(pages), "templates").select(
+        F.col("host").alias("__host"), F.col("contents").alias("__contents"))
     found = pages.withColumn("__host", site_host())
     least = pages.count() / HOT_SHARE
     hot = F.broadcast(materialize(found.groupBy("__host").count().filter(F.col("count") > least).select("__host")
@@ -261,12 +275,20 @@ def with_templates(pages: DataFrame) -> DataFrame:
     return found.join(hot, "__host").unionByName(others).drop("__host")
 
 
-def main_text(page: str | None, templates: set[int]) -> str:
+def article_text(shown: list[Block]) -> str:
     """Text of the article, or of the whole page if it has none, one line a block."""
-    shown = [b for b in blocks(page or "") if b.shown and templates.isdisjoint(b.nodes)]
     return "\n".join(b.text for b in ([b for b in shown if b.article] or shown))
 
 
+def main_text(page: str | None, templates: set[int]) -> str:
+    """Text of the page's article without the branches that show one of the ``templates``."""
+    shown = [b for b in blocks(page or "") if b.shown]
+    if templates:
+        removed = {node for node, (_, content) in looks(shown).items() if content in templates}
+        shown = [b for b in shown if removed.isdisjoint(b.nodes)]
+    return article_text(shown)
+
+
 def extract_text(pages: DataFrame, name: str = "text") -> DataFrame:
     """Add column ``name``: the main text of ``html``, with the pages of each ``url``'s host.
 
@@ -274,10 +296,10 @@ def extract_text(pages: DataFrame, name: str = "text") -> DataFrame:
     together. Repeated rows are extracted each. All columns stay.
     """
     @F.pandas_udf("string")
-    def extract(html_: pd.Series, nodes: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, set() if n is None else set(n)) for h, n in zip(html_, nodes)], dtype=object)
+    def extract(html_: pd.Series, contents: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, set() if c is None else set(c)) for h, c in zip(html_, contents)], dtype=object)
 
-    return with_templates(pages).withColumn(name, extract("html", "__nodes")).drop("__nodes")
+    return with_templates(pages).withColumn(name, extract("html", "__contents")).drop("__contents")
 
 
 def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
