@@ -92,6 +92,14 @@ def test_names_of_wrappers_do_not_hide_the_article(page):
     assert page_text.main_text(page, set()) == "Title\nA long story about the sea"
 
 
+def test_teasers_do_not_replace_the_text_beside_them():
+    teasers = "".join(f"<article><h2><a href='/{i}'>Story {i}</a></h2><p>Read it</p></article>" for i in range(9))
+    story = "A long story about the sea and the ships that sail on it."
+    lines = [line for i in range(9) for line in (f"Story {i}", "Read it")]
+    assert page_text.main_text(f"<div>{story}</div>{teasers}", set()).split("\n") == [story, *lines]
+    assert page_text.main_text(f"<div>New</div>{teasers}", set()).split("\n") == lines
+
+
 def test_classifier_on_held_out_labels(spark):
     good = lambda i: " ".join(f"the {w}{i} of a calm" for w in ("sea", "sky", "day") * 5)
     bad = lambda i: " ".join(f"BUY{i}!! NOW$$ {w}##" for w in ("WIN", "CASH", "FREE") * 5)

@@ -276,8 +276,10 @@ def with_templates(pages: DataFrame) -> DataFrame:
 
 
 def article_text(shown: list[Block]) -> str:
-    """Text of the article, or of the whole page if it has none, one line a block."""
-    return "\n".join(b.text for b in ([b for b in shown if b.article] or shown))
+    """Text of the articles, one line a block; that of the whole page if it has
+    none, or has more text outside of them than in the longest."""
+    number, _ = longest_article(shown)
+    return "\n".join(b.text for b in shown if b.article or not number)
 
 
 def main_text(page: str | None, templates: set[int]) -> str:
