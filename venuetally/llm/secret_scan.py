@@ -5,7 +5,8 @@ strings. Other secrets show by how random they look: a window slides over each
 long unbroken string, and the Shannon entropy of its characters is kept up to
 date from the counts of the one character that leaves and the one that enters.
 A string whose highest entropy reaches the limit of its character class is a
-secret, unless an allow-list names it. Positions count code points.
+secret, unless an allow-list names it. Strings shorter than the window are scored
+as a whole, with a limit that is lower as their highest possible entropy is. Positions count code points.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ ASSIGNED_LENGTH = 8
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX_STRING = "(?<![0-9a-f])[0-9a-f]{32,}"
 
-# Characters in the sliding window; shorter strings are no candidates.
+# Characters in the sliding window, and of the shortest candidates.
 WINDOW = 24
+SHORTEST = 16
 
 
 class CharacterClass(NamedTuple):
@@ -44,6 +46,9 @@ CLASSES = (CharacterClass("random_hex", "0-9A-Fa-f", 3.0),
 # numbers, strings without a digit or without a letter, and UUIDs.
 ALLOWED = ("[^0-9]+", "[^A-Za-z]+", "[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 
+# Short strings that are none either: words and numbers joined by signs, as in paths.
+JOINED_WORDS = "^[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$"
+
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", *(c.kind for c in CLASSES))
 BASE_KINDS = KINDS[:3]
@@ -84,6 +89,12 @@ def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
 
+def _weights(string: Column) -> Column:
+    """Sum of the weights of all characters."""
+    return F.aggregate(F.array_distinct(F.split(string, "")), F.lit(0.0),
+                       lambda total, c: total + F.when(c != "", _weight(_count(string, c))).otherwise(0.0))
+
+
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of any window of ``string``.
 
@@ -91,9 +102,7 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     and adds one, which changes only the counts of these two. Shorter strings
     have entropy 0.
     """
-    first = F.substring(string, 1, window)
-    whole = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0),
-                        lambda total, c: total + F.when(c != "", _weight(_count(first, c))).otherwise(0.0))
+    whole = _weights(F.substring(string, 1, window))
 
     def step(state: Column, at: Column) -> Column:
         stays = string.substr(at + 1, F.lit(window - 1))
@@ -109,6 +118,13 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(string) >= window, math.log2(window) - least / window).otherwise(0.0)
 
 
+def looks_random(string: Column, limit: float) -> Column:
+    """Whether the entropy of ``string`` reaches ``limit``, which holds for a whole window."""
+    length = F.length(string)
+    short = F.log2(length) - _weights(string) / length >= limit / math.log2(WINDOW) * F.log2(length)
+    return F.when(length >= WINDOW, highest_entropy(string) >= limit).otherwise(short & ~string.rlike(JOINED_WORDS))
+
+
 def find_secrets(docs: DataFrame, spans: str = "spans", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Add column ``spans``: the secrets in ``text`` as (start, kind, end).
 
@@ -130,10 +146,13 @@ def find_secrets(docs: DataFrame, spans: str = "spans", allowed: tuple[str, ...]
     allow = "^(" + "|".join(f"(?:{p})" for p in allowed) + ")$"
 
     def random_strings(c: CharacterClass) -> Column:
-        pattern = f"(?<![{c.characters}])[{c.characters}]{{{WINDOW},}}"
+        # Short ones must not be part of a longer string of the widest class.
+        widest = CLASSES[-1].characters
+        pattern = (f"(?<![{c.characters}])[{c.characters}]{{{WINDOW},}}"
+                   f"|(?<![{widest}])[{c.characters}]{{{SHORTEST},{WINDOW - 1}}}(?![{widest}])")
         found = _matches(text, pattern)
-        keep = F.transform(found, lambda s: (highest_entropy(s) >= c.limit) & ~s.rlike(allow) if allowed
-                           else highest_entropy(s) >= c.limit)
+        keep = F.transform(found, lambda s: looks_random(s, c.limit) & ~s.rlike(allow) if allowed
+                           else looks_random(s, c.limit))
         return _spans(text, c.kind, pattern, keep, found)
 
     def new(earlier: Column, more: Column) -> Column:
