@@ -204,6 +204,15 @@ def connected(links: DataFrame) -> DataFrame:
     return edges
 
 
+def smallest_in_groups(prints: DataFrame, key: str, distance: int) -> DataFrame:
+    """fingerprint and component_id: the smallest ``key`` of its group, for each fingerprint."""
+    codes = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "codes")
+    groups = connected(near_links(codes.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    rooted = codes.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return materialize(rooted.join(smallest, "root").select("fingerprint", "component_id"), "groups")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """doc_id, fingerprint (long) and component_id of every document.
 
@@ -212,20 +221,23 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     an empty table gives no rows. Other columns of ``docs`` are not read.
     """
     prints = materialize(fingerprints(docs, words), "fingerprints")
-    codes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "codes")
-    groups = connected(near_links(codes.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
-    rooted = codes.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    ids = materialize(rooted.join(smallest, "root").select("fingerprint", "component_id"), "groups")
+    ids = smallest_in_groups(prints, "doc_id", distance)
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group, the document
-    with the smallest doc_id stays, once. Rows without a doc_id can't be told
-    apart and go. All columns stay."""
-    kept = near_duplicates(docs, words, distance).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    with the smallest doc_id stays, once. Rows are told apart by doc_id and text,
+    so different texts may share a doc_id or have none; in a group, those without
+    one come last. All columns stay."""
+    # The row as a key that sorts: without doc_id or not, doc_id, hash of the text.
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    prints = fingerprints(docs.select(key.alias("doc_id"), "text"), words)
+    kept = (smallest_in_groups(materialize(prints, "fingerprints"), "doc_id", distance)
+            .select("component_id.id", "component_id.hash").distinct())
+    hashed = docs.withColumn("__hash", F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(kept["id"]) & (hashed["__hash"] == kept["hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__hash"]).select(docs.columns)
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
