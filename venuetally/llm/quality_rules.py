@@ -31,6 +31,11 @@ STOP_WORDS = (
     "al", "con", "del", "el", "es", "las", "los", "no", "por", "se", "su", "una", "y",
 )
 
+# Letters that these languages don't use. Texts with more than this share of them
+# are in another language, whose stop words aren't known.
+OTHER_LETTERS = r"[\p{L}&&[^a-zA-ZªºßàâäæçèéêëîïôöùûüÿœáíñóúÀÂÄÆÇÈÉÊËÎÏÔÖÙÛÜŸŒÁÍÑÓÚẞ]]"
+MOST_OTHER_LETTERS = 0.02
+
 # Texts shorter than this, or with more of their words in repeated three-word
 # windows than this share, are never kept.
 LEAST_WORDS = 50
@@ -81,7 +86,8 @@ def counts(text: Column) -> Column:
 
     n_words and word_chars (their code points), n_symbols, n_lines (with a
     word), n_dup_lines (equal to an earlier one), n_repeat_words (in a
-    three-word window that occurs twice or more) and n_stop_words, all long.
+    three-word window that occurs twice or more), n_stop_words (in any case) and
+    n_other_letters (of languages without stop words here), all long.
     A null text counts as empty.
     """
     def count(parts: Column) -> Column:
@@ -93,7 +99,8 @@ def counts(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": repeated_words(words),
-            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
+            "n_other_letters": F.length(text) - F.length(F.regexp_replace(text, OTHER_LETTERS, "")),
         }.items()))
 
     whole = F.coalesce(text, F.lit(""))
@@ -103,13 +110,15 @@ def counts(text: Column) -> Column:
 
 
 def ratios(of: Column) -> dict[str, Column]:
-    """The measures that rules may name; null where a text has no words or lines."""
+    """The measures that rules may name; null where a text has no words or lines,
+    and for stop words where it's in a language without a list of them."""
     share = lambda part, whole: F.try_divide(of[part], of[whole])
     return {
         "n_words": of["n_words"].cast("double"),
         "word_length": share("word_chars", "n_words"),
         "symbol_ratio": share("n_symbols", "n_words"),
-        "stop_word_ratio": share("n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(of["n_other_letters"] <= MOST_OTHER_LETTERS * of["word_chars"],
+                                  share("n_stop_words", "n_words")),
         "dup_line_ratio": share("n_dup_lines", "n_lines"),
         "repeat_ratio": share("n_repeat_words", "n_words"),
     }
