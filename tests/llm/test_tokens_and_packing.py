@@ -35,6 +35,26 @@ def test_shortest_path_gives_the_pieces_of_the_library(text):
     assert ours.decode(ours.encode(text)) == theirs.decode(ids)
 
 
+@pytest.mark.parametrize("kind", ["unigram", "bpe"])
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc"])
+def test_pieces_of_other_models(tmp_dir, kind, rule):
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdeinorst", k=rng.randint(2, 9))) for _ in range(400)]
+    lines = [" ".join(rng.choices(words, k=12)) for _ in range(600)]
+    SentencePieceTrainer.train(sentence_iterator=iter(lines), model_prefix=f"{tmp_dir}/m", vocab_size=600, model_type=kind,
+                               byte_fallback=True, normalization_rule_name=rule, minloglevel=2,
+                               remove_extra_whitespaces=rule != "identity")
+    ours, theirs = piece_transducer.PieceTransducer(f"{tmp_dir}/m.model"), SentencePieceProcessor(model_file=f"{tmp_dir}/m.model")
+    for text in lines + ["", "  two  spaces ", "ﬁne Ａ① é😀 stone", *("".join(rng.choices("abstone ", k=40)) for _ in range(300))]:
+        ids, want = np.frombuffer(ours.encode(text), dtype="<u4").tolist(), theirs.encode(text)
+        assert ours.decode(ours.encode(text)) == theirs.decode(want)
+        # Of unigram paths with equal sums, the library takes one by rounding.
+        cost = lambda found: sum(map(theirs.get_score, found))
+        assert ids == want or kind == "unigram" and cost(ids) == pytest.approx(cost(want), abs=1e-4), text
+
+
 def documents(spark):
     rows = [(4, "b " * 9000), (1, "one text"), (2, None), (3, ""), (9, "one text"), (7, "x" * 5000)]
     return spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, length int"), dict(rows)

@@ -1,12 +1,13 @@
 """Encodes and decodes texts by the pieces of a SentencePiece model.
 
 The model is compiled into a weighted transducer from characters to ids. Its
-normaliser writes spaces as "▁" and puts one in front; each piece is an arc over
-its characters; a character without a piece is written as its bytes. An arc may
-follow another only if merging pairs, best pieces first, would leave the two side
-by side: then the only path through a text is its encoding, and a search for the
-shortest path in the tropical semiring, where each arc costs 1 and costs add up,
-finds it. Decoding runs the transducer backwards.
+normaliser writes spaces as "▁" and puts one in front; what else a model's own
+normaliser changes is changed first. Each piece is an arc over its characters; a
+character without a piece is written as its bytes. The encoding is the shortest
+path in the tropical semiring, where costs add up. In a unigram model, an arc costs
+what its piece's score lacks. In a BPE model, each arc costs 1, and may follow
+another only if merging pairs, best pieces first, would leave the two side by side:
+then only one path is left. Decoding runs the transducer backwards.
 """
 
 from __future__ import annotations
@@ -28,9 +29,13 @@ SPACE = "▁"
 # Words, with the spaces before them, are encoded one by one.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-# Characters that other normalisers would change.
+# Characters that normalisers of their own change, most of them at least.
 PROBE = "ﬁÅＡ①  x"
 
+# Model types, and how much less than the worst piece an unknown character scores.
+UNIGRAM, BPE = 1, 2
+UNKNOWN_PENALTY = 10
+
 CACHED_WORDS = 1_000_000
 
 
@@ -38,18 +43,29 @@ class PieceTransducer:
     """The transducer of one model file."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         model = SentencePieceProcessor(model_file=path)
-        if model.normalize(PROBE) != SPACE + PROBE.replace(" ", SPACE):
-            raise ValueError("only models that keep all characters can be compiled")
+        settings = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+        kind = settings.trainer_spec.model_type
+        if kind not in (UNIGRAM, BPE):
+            raise ValueError("only unigram and BPE models can be compiled")
+        if any(p.type == p.USER_DEFINED for p in settings.pieces):
+            raise ValueError("models with pieces defined by users can't be compiled")
+        keeps_all = (not settings.normalizer_spec.precompiled_charsmap
+                     and model.normalize(PROBE) == SPACE + PROBE.replace(" ", SPACE))
+        self.normalize = (lambda text: SPACE + text.replace(" ", SPACE)) if keeps_all else model.normalize
+        self.path = self._cheapest if kind == UNIGRAM else self._merged
         size = range(model.get_piece_size())
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("only models whose pieces begin with their spaces can be compiled")
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
+        self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in size if model.is_byte(i)}
+        if len(self.bytes) < 256:
+            raise ValueError("only models with a piece for each byte can be compiled")
         # Length of the longest piece that begins with the same three characters.
         self.longest: dict[str, int] = {}
         for piece in sorted(self.ids, key=len):
@@ -101,8 +117,25 @@ class PieceTransducer:
         """The most characters that a piece can have at this place of the word."""
         return min(self.longest.get(word[at:at + 3], 2), len(word) - at)
 
-    def _word(self, word: str) -> bytes:
-        """Ids on the shortest path through one word.
+    def _cheapest(self, word: str) -> list[str]:
+        """The pieces with the highest sum of scores, found place by place; of equal
+        sums, that whose last piece is longest."""
+        best = [(0.0, 0)] + [(-np.inf, 0)] * len(word)
+        for at in range(len(word)):
+            for end in range(at + 1, at + max(1, self._longest_arc(word, at)) + 1):
+                piece = word[at:end]
+                score = self.scores.get(piece, self.unknown if end == at + 1 else -np.inf)
+                if best[at][0] + score > best[end][0]:
+                    best[end] = (best[at][0] + score, at)
+        path, end = [], len(word)
+        while end:
+            at = best[end][1]
+            path.append(word[at:end])
+            end = at
+        return path[::-1]
+
+    def _merged(self, word: str) -> list[str]:
+        """The pieces on the only path that merging leaves.
 
         Long arcs, which cost less for each character, are tried first, and a
         path that can't go on is taken back arc by arc. No place is reached by
@@ -124,8 +157,12 @@ class PieceTransducer:
             else:
                 at -= len(path[-1])
                 size = len(path.pop()) - 1
+        return path
+
+    def _word(self, word: str) -> bytes:
+        """Ids on the shortest path through one word."""
         ids = array("I")
-        for piece in path:
+        for piece in self.path(word):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
@@ -137,7 +174,7 @@ class PieceTransducer:
         if not text:
             return b""
         found = []
-        for word in WORDS.findall(SPACE + text.replace(" ", SPACE)):
+        for word in WORDS.findall(self.normalize(text)):
             ids = self.words.get(word)
             if ids is None:
                 if len(self.words) >= CACHED_WORDS:
