@@ -142,6 +142,26 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [100, sharding.GROUPS_AT_ONCE])
+def test_small_shards_are_filled_in_tasks(spark, monkeypatch, at_once):
+    placed_here = []
+    best_fit = sharding.best_fit
+    monkeypatch.setattr(sharding, "GROUPS_AT_ONCE", at_once)
+    rng = random.Random(4)
+    rows = [(i, "copy" if i % 3 == 0 else f"{i} " + "x" * rng.randint(0, 300)) for i in range(3000)] + [(3000, "y" * 9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(sharding, "best_fit", lambda sizes, *a: placed_here.append(len(sizes)) or best_fit(sizes, *a))
+    dealt = sharding.shard_documents(docs, None, 6000).collect()
+    assert sum(placed_here) <= 21  # one for each task at most; the others are placed by the tasks
+    sizes, of_text = Counter(), defaultdict(set)
+    for r in dealt:
+        sizes[r.shard] += r.size
+        of_text[dict(rows[r.doc_id:r.doc_id + 1])[r.doc_id]].add(r.shard)
+    assert len(dealt) == len(rows) and all(len(s) == 1 for s in of_text.values())
+    assert sorted(sizes) == list(range(len(sizes))) and [s for s in sizes.values() if s > 6000] == [9001]
+    assert len(sizes) <= 1.1 * sum(sizes.values()) / 6000 + 1
+
+
 def test_best_fit_takes_the_tightest_shard():
     sizes = sorted((random.Random(5).randint(1, 90) for _ in range(4000)), reverse=True)
     room, want = [], []

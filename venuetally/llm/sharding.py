@@ -2,9 +2,12 @@
 
 Documents with equal texts are one indivisible group. Groups go, largest first,
 into the shard with the least room that still takes them (best-fit decreasing);
-shards are kept by their room in a balanced tree. Only groups that are large for
-a shard are placed one by one. All others are first gathered into bundles by a
-hash, so what is placed depends on the number of shards, not of documents.
+shards are kept by their room in a balanced tree. With a given number of shards,
+only groups that are large for one are placed one by one. All others are first
+gathered into bundles by a hash, so what is placed depends on the number of shards,
+not of documents. With a given capacity, groups are dealt by a hash to tasks that
+each fill shards of their own. At most one shard of a task stays half empty; only
+these are packed again.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right, insort
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,12 @@ SHARDS = 8
 # of about a quarter of that.
 PARTS = 64
 
+# Groups that one task places, on average.
+GROUPS_AT_ONCE = 1 << 18
+
+# A group with over 1 / HOT_SHARE of all rows is joined by broadcast.
+HOT_SHARE = 500
+
 # Entries of a leaf of the tree.
 LEAF = 512
 
@@ -103,6 +113,37 @@ def sized(docs: DataFrame) -> DataFrame:
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("group"))
 
 
+def fill_shards(rows: DataFrame, capacity: int) -> DataFrame:
+    """``rows`` of ``sized`` with column shard: as few shards of ``capacity`` as best fit finds."""
+    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "groups")
+    n_groups, n_rows = groups.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    tasks = max(1, math.ceil(n_groups / GROUPS_AT_ONCE))
+
+    def fill(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["size", "group"], ascending=[False, True])
+        return part.assign(place=best_fit(part["size"].tolist(), capacity))
+
+    placed = materialize(groups.withColumn("task", F.pmod(F.xxhash64("group"), F.lit(tasks)))
+                         .groupBy("task").applyInPandas(fill, "group long, size long, rows long, task long, place int"), "placed")
+    # The last shard of each task: the only one that can be half empty.
+    last = (placed.groupBy("task", "place").agg(F.sum("size").alias("size")).groupBy("task")
+            .agg(F.max("place").alias("place"), F.max_by("size", "place").alias("size")).collect())
+    last.sort(key=lambda t: (-t["size"], t["task"]))
+    open_ = [t for t in last if 2 * t["size"] <= capacity]
+    shared = dict(zip((t["task"] for t in open_), best_fit([t["size"] for t in open_], capacity)))
+    first, numbers = max(shared.values(), default=-1) + 1, []
+    for t in last:
+        numbers.append((t["task"], t["place"], first, shared.get(t["task"], first + t["place"])))
+        first += t["place"] + (t["task"] not in shared)
+    tasks_ = rows.sparkSession.createDataFrame(numbers, "task long, last int, first int, last_shard int")
+    shard = F.when(F.col("place") == F.col("last"), F.col("last_shard")).otherwise(F.col("first") + F.col("place"))
+    numbered = placed.join(F.broadcast(tasks_), "task").select("group", "rows", shard.alias("shard"))
+    hot = F.col("rows") * HOT_SHARE > n_rows
+    few = F.broadcast(numbered.filter(hot).drop("rows"))
+    return rows.join(few, "group").unionByName(
+        rows.join(few, "group", "left_anti").join(numbered.filter(~hot).drop("rows"), "group"))
+
+
 def shard_documents(docs: DataFrame, shards: int | None = SHARDS, capacity: int | None = None) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot (from 0 in each shard) of all documents.
 
@@ -113,9 +154,12 @@ def shard_documents(docs: DataFrame, shards: int | None = SHARDS, capacity: int
     gives no rows. Other columns of ``docs`` are not read.
     """
     rows = materialize(sized(docs), "sized")
+    if capacity:
+        dealt = fill_shards(rows, capacity).select("doc_id", "size", "text_crc32", "shard")
+        return common.number_within(dealt, ["shard"], ["doc_id"], "slot")
     groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size")), "groups")
     total = groups.agg(F.sum("size")).first()[0] or 1
-    full = capacity or math.ceil(total / shards)
+    full = math.ceil(total / shards)
     large = F.col("size") * PARTS > full
     bundles = max(1, 4 * PARTS * math.ceil(total / full))
     bundle = F.pmod(F.xxhash64("group"), F.lit(bundles))
@@ -126,7 +170,7 @@ def shard_documents(docs: DataFrame, shards: int | None = SHARDS, capacity: int
              .agg(F.sum("size").alias("size")).collect())
     items.sort(key=lambda i: (-i["size"], i["large"], i["key"]))
     sizes = [i["size"] for i in items]
-    placed = best_fit(sizes, capacity or even_capacity(sizes, total, shards), None if capacity else shards)
+    placed = best_fit(sizes, even_capacity(sizes, total, shards), shards)
 
     spark = docs.sparkSession
     schema = "key long, shard int"
