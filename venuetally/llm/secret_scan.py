@@ -30,6 +30,9 @@ HEX_STRING = "(?<![0-9a-f])[0-9a-f]{32,}"
 WINDOW = 24
 SHORTEST = 16
 
+# More than any text holds.
+MOST_CHARACTERS = (1 << 31) - 1
+
 
 class CharacterClass(NamedTuple):
     """Strings of one alphabet and the bits a character from which they look random."""
@@ -99,22 +102,24 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of any window of ``string``.
 
     The first window is counted whole. Each step then removes one character
-    and adds one, which changes only the counts of these two. Shorter strings
-    have entropy 0.
+    and adds one, which changes only the counts of these two. The window moves
+    along as a short string of its own, so the time grows with the length of
+    ``string`` and no faster. Shorter strings have entropy 0.
     """
-    whole = _weights(F.substring(string, 1, window))
-
-    def step(state: Column, at: Column) -> Column:
-        stays = string.substr(at + 1, F.lit(window - 1))
-        leaves = _count(stays, string.substr(at, F.lit(1)))
-        enters = _count(stays, string.substr(at + window, F.lit(1)))
-        total = (state["total"] - _weight(leaves + 1) + _weight(leaves)
-                 + _weight(enters + 1) - _weight(enters))
-        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
-
-    moves = F.when(F.length(string) > window, F.sequence(F.lit(1), F.length(string) - window)).otherwise(
-        F.array().cast("array<int>"))
-    least = F.aggregate(moves, F.struct(whole.alias("total"), whole.alias("least")), step, lambda s: s["least"])
+    first = F.substring(string, 1, window)
+    whole = _weights(first)
+
+    def step(state: Column, enters: Column) -> Column:
+        stays = state["window"].substr(2, window - 1)
+        gone, new = _count(stays, F.left(state["window"], F.lit(1))), _count(stays, enters)
+        total = state["total"] - _weight(gone + 1) + _weight(gone) + _weight(new + 1) - _weight(new)
+        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"),
+                        F.concat(stays, enters).alias("window"))
+
+    rest = F.when(F.length(string) > window, F.split(F.substring(string, window + 1, MOST_CHARACTERS), "")).otherwise(
+        F.array().cast("array<string>"))
+    start = F.struct(whole.alias("total"), whole.alias("least"), first.alias("window"))
+    least = F.aggregate(F.filter(rest, lambda c: c != ""), start, step, lambda s: s["least"])
     return F.when(F.length(string) >= window, math.log2(window) - least / window).otherwise(0.0)
 
 
@@ -131,7 +136,8 @@ def find_secrets(docs: DataFrame, spans: str = "spans", allowed: tuple[str, ...]
     ``kind`` is a place in ``KINDS``; ends are exclusive; spans are sorted by
     start and kind. Strings that match one of the ``allowed`` patterns as a
     whole, and those that overlap a span of the three patterns, add no span of
-    their own. Null and empty texts have no spans. All columns of ``docs`` stay.
+    their own. Null and empty texts have no spans. All columns of ``docs`` stay, but
+    for one that is named like the new one, which is replaced.
     """
     text = common.text_or_empty()
     assigned = _matches(text, ASSIGNMENT)
