@@ -1,4 +1,5 @@
 import os
+import time
 
 import numpy as np
 import pytest
@@ -92,6 +93,25 @@ def test_names_of_wrappers_do_not_hide_the_article(page):
     assert page_text.main_text(page, set()) == "Title\nA long story about the sea"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<img alt=Tom's src=a.jpg><article><p>It's a long story</p></article>", "It's a long story"),
+    ("""<article><div class="a"'><p>First</p></div><p>It's the second</p></article>""", "First\nIt's the second"),
+    ("<article><p title='a > b'>One</p><p title=\"it's\">Two</p><p class = 'x' hidden>Three</article>", "One\nTwo\nThree"),
+    ("<article><div class='share-price'>Shares fell by 3%</div><p>Text</p></article>", "Shares fell by 3%\nText"),
+    (f"<article><p>Text</p><div class='social'><p>{'The social life of ants. ' * 5}</p></div></article>",
+     "Text\n" + ("The social life of ants. " * 5).strip()),
+    ("<article><p>A longer text</p><div class='social'>Follow us</div><div class='ad'>Buy</div></article>", "A longer text"),
+])
+def test_quotes_and_names_do_not_hide_text(page, text):
+    assert page_text.main_text(page, set()) == text
+
+
+def test_deeply_nested_pages_take_little_time():
+    start = time.monotonic()
+    assert page_text.main_text("<div>a " * 20_000, set()) == "\n".join("a" * 20_000)
+    assert time.monotonic() - start < 20
+
+
 def test_teasers_do_not_replace_the_text_beside_them():
     teasers = "".join(f"<article><h2><a href='/{i}'>Story {i}</a></h2><p>Read it</p></article>" for i in range(9))
     story = "A long story about the sea and the ships that sail on it."

@@ -26,10 +26,8 @@ from pyspark.sql import functions as F
 from venuetally.llm import common
 from venuetally.session import materialize
 
-# Entropy of a node, as a share of the highest possible, below which it's a
-# template, and the different pages a host needs for that to count.
+# Entropy of a node, as a share of the highest possible, below which it's a template.
 LEAST_IMPORTANCE = 0.1
-LEAST_PAGES = 10
 
 # Share of a template's pages that a content needs to be one of the repeated ones.
 REPEATED = 0.05
@@ -38,9 +36,10 @@ REPEATED = 0.05
 # its pages aren't brought together. There are fewer than HOT_SHARE such hosts.
 HOT_SHARE = 500
 
-# Comments, declarations, tags with quoted attributes, and a tag cut off at the end.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
-                    re.DOTALL)
+# Comments, declarations, tags with attributes, and a tag cut off at the end. Only a quote
+# right after an equals sign begins a quoted value.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"""
+                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PARTS = re.compile("[^a-z]+")
 
@@ -64,9 +63,17 @@ ROLES = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "bread
 LONG_ROLES = {"ad", "ads", "advert", "advertisement", "advertising", "comment", "comments", "consent", "cookie",
               "cookies", "disqus"}
 
+# Those that may as well name what a story is about. In an article they hide a block only
+# if it has fewer characters outside of links than a paragraph.
+SUBJECTS = {"related", "share", "sharing", "social"}
+PARAGRAPH = 80
+
 # Elements around or of the article, whose class names often list what else the page has.
 PAGE_PARTS = {"html", "body", "main", "article"}
 
+# Elements nested deeper than this count as neighbours, as in browsers.
+DEEPEST = 512
+
 # Elements that the start of one of the same kind ends.
 ENDS_ITSELF = {"li", "option", "dt", "dd", "tr", "td", "th"}
 
@@ -101,6 +108,12 @@ def has_long_role(names: str) -> bool:
     return any(p <= ROLES and p & LONG_ROLES for p in parts)
 
 
+def is_role(names: str, in_article: bool) -> bool:
+    """Whether a name tells a role: any part of it, or, in an article, all of them."""
+    parts = [set(filter(None, NAME_PARTS.split(name))) for name in names.split()]
+    return any(p and p <= ROLES if in_article else p & ROLES for p in parts)
+
+
 def longest_article(found: list[Block]) -> tuple[int, int]:
     """Number and length of the longest article; 0 if more text is outside of articles."""
     lengths = Counter({0: 0})
@@ -111,9 +124,9 @@ def longest_article(found: list[Block]) -> tuple[int, int]:
     return (number, length) if length >= outside else (0, 0)
 
 
-def wrappers(found: list[Block], around: dict[int, tuple[int, ...]], long: set[int]) -> set[int]:
-    """The elements named for another role that hold the article all the same:
-    those around the longest article and those around most of the text."""
+def wrappers(found: list[Block], around: dict[int, tuple[int, ...]], long: set[int], subjects: set[int]) -> set[int]:
+    """The elements named for another role that hold the article all the same: those around
+    the longest article, those around most of the text, and ``subjects`` with a paragraph."""
     found = [b for b in found if b.shown and long.isdisjoint(b.roles)]
     number, _ = longest_article(found)
     lengths = Counter()
@@ -121,7 +134,8 @@ def wrappers(found: list[Block], around: dict[int, tuple[int, ...]], long: set[i
         for role in block.roles:
             lengths[role] += block.length
     most = sum(b.length for b in found) / 2
-    return {role for role, length in lengths.items() if length > most}.union(around.get(number, ()))
+    return {role for role, length in lengths.items()
+            if length > most or role in subjects and length >= PARAGRAPH}.union(around.get(number, ()))
 
 
 def blocks(page: str) -> list[Block]:
@@ -129,8 +143,9 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     open_: list[Element] = [Element("", 0, 0, True, ())]
     parts: list[str] = []
-    # Elements named for a role, those of a long one, and the ones around each article.
-    n_roles, long, around = 0, set(), {}
+    # Elements named for a role, those of a long one, those in an article that may be named
+    # for a subject, and the ones around each article.
+    n_roles, long, subjects, around = 0, set(), set(), {}
     in_link, linked = False, 0
 
     def end_block() -> None:
@@ -178,16 +193,19 @@ def blocks(page: str) -> list[Block]:
             close({"p"}, {"td", "th", "button"})
             if name in ENDS_ITSELF:
                 close({name}, {"ul", "ol", "dl", "table", "select"})
+            del open_[DEEPEST:]
             above = open_[-1]
             names = " ".join(filter(None, (n for m in NAMES.findall(tag[3]) for n in m))).lower()
             node = zlib.crc32(f"{name} {names}".encode("utf-8", "surrogatepass"), above.node)
             roles = above.roles
-            role = name == "form" or not ROLES.isdisjoint(NAME_PARTS.split(names))
+            role = name == "form" or is_role(names, bool(above.article))
             if role and (name not in PAGE_PARTS or name == "article" and has_long_role(names)):
                 n_roles += 1
                 roles += (n_roles,)
                 if has_long_role(names):
                     long.add(n_roles)
+                elif above.article and not SUBJECTS.isdisjoint(NAME_PARTS.split(names)):
+                    subjects.add(n_roles)
             article = above.article
             if not article and name in ("article", "main"):
                 article = len(around) + 1
@@ -197,7 +215,7 @@ def blocks(page: str) -> list[Block]:
     parts.append(page[at:])
     end_block()
     if n_roles:
-        text = wrappers(found, around, long)
+        text = wrappers(found, around, long, subjects)
         found = [b._replace(shown=b.shown and text.issuperset(b.roles)) if b.roles else b for b in found]
     return found
 
@@ -242,17 +260,18 @@ def template_contents(pages: DataFrame) -> DataFrame:
 
     Pages with the same text count once, whatever stands beside it. The entropy of
     a node with n pages, of which c show the same, is log n - sum(c log c) / n, here
-    as a share of log n.
+    as a share of log n. One more page that shows something else is added to each node,
+    so that few pages don't make a template.
     """
     seen = materialize(style_nodes(pages).groupBy("host", "node", "page").agg(
         F.min("layout").alias("layout"), F.min("content").alias("content")), "style-nodes")
 
     def importance(kind: str) -> DataFrame:
-        n = F.sum("count")
+        n = F.sum("count") + 1
         return (seen.groupBy("host", "node", kind).count().groupBy("host", "node")
                 .agg(n.alias("pages"), (1 - F.try_divide(F.sum(F.col("count") * F.log("count")), n * F.log(n))).alias(kind)))
 
-    low = (importance("content").filter((F.col("pages") >= LEAST_PAGES) & (F.col("content") < LEAST_IMPORTANCE))
+    low = (importance("content").filter(F.col("content") < LEAST_IMPORTANCE)
            .join(importance("layout").drop("pages"), ["host", "node"]).filter(F.col("layout") < LEAST_IMPORTANCE))
     repeated = (seen.groupBy("host", "node", "content").count().filter("count > 1")
                 .join(low.select("host", "node", "pages"), ["host", "node"])
@@ -295,7 +314,8 @@ def extract_text(pages: DataFrame, name: str = "text") -> DataFrame:
     """Add column ``name``: the main text of ``html``, with the pages of each ``url``'s host.
 
     Null and empty pages have the empty text; pages without a host are judged
-    together. Repeated rows are extracted each. All columns stay.
+    together. Repeated rows are extracted each. All columns stay, but for one that is
+    named like the new one, which is replaced.
     """
     @F.pandas_udf("string")
     def extract(html_: pd.Series, contents: pd.Series) -> pd.Series:
