@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from venuetally.llm import packing, piece_transducer, sharding, token_records
-from venuetally.llm.tokens import encoder, tokenizer_file
+from venuetally.llm.tokens import TextEncoder, encoder, tokenizer_file
 
 PARTS = ["a", "B", "the", "thing", "é", "é", " ", "  ", "\n", "'s", "ß", "İ", "Σ", "<|endoftext|>", "\x1c", "\x85", "日本",
          "12", "***", "😀", "\x00", "²", "▁", "<0x41>", "ing"]
@@ -171,3 +171,10 @@ def test_best_fit_takes_the_tightest_shard():
         room[at:at + 1] = [(room[at] if fits else 100) - size]
         want.append(at)
     assert sharding.best_fit(sizes, 100) == want
+
+
+def test_lines_without_spaces_are_not_cached():
+    encode = TextEncoder(tokenizer_file())
+    line = "这是一个没有空格的句子" * 200
+    assert encode.encode(f"short {line} words") == b"".join(map(encode.encode, ("short", line, "words")))
+    assert set(encode.words) == {"short", "words"}

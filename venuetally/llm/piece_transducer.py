@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuetally.llm import common
-from venuetally.llm.tokens import tokenizer_file
+from venuetally.llm.tokens import LONGEST_CACHED, tokenizer_file
 
 SPACE = "▁"
 
@@ -177,9 +177,11 @@ class PieceTransducer:
         for word in WORDS.findall(self.normalize(text)):
             ids = self.words.get(word)
             if ids is None:
-                if len(self.words) >= CACHED_WORDS:
-                    self.words.clear()
-                ids = self.words[word] = self._word(word)
+                ids = self._word(word)
+                if len(word) <= LONGEST_CACHED:
+                    if len(self.words) >= CACHED_WORDS:
+                        self.words.clear()
+                    self.words[word] = ids
             found.append(ids)
         return b"".join(found)
 
@@ -198,7 +200,8 @@ def transducer(path: str) -> PieceTransducer:
 def encode_pieces(docs: DataFrame, model: str, name: str = "ids") -> DataFrame:
     """Add column ``name`` with the ids of ``text``: 4 bytes each, little-endian.
 
-    Null and empty texts have no ids. All columns stay.
+    Null and empty texts have no ids. All columns stay, but for one that is named
+    like the new one, which is replaced.
     """
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuetally.llm import common
+from venuetally.llm.tokens import LONGEST_CACHED
 
 # n-grams are hashed to 2 ** HASH_BITS weights.
 HASH_BITS = 18
@@ -54,10 +55,12 @@ class _Hashes(dict):
     """For each word the hash of its shape and, in the lower half, its own."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         raw = word.encode("utf-8", "surrogatepass")
-        value = self[word] = zlib.crc32(shape(word).encode("utf-8", "surrogatepass")) << 32 | zlib.crc32(raw)
+        value = zlib.crc32(shape(word).encode("utf-8", "surrogatepass")) << 32 | zlib.crc32(raw)
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
@@ -145,7 +148,8 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 def score(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
     """Add column ``name``: how likely ``text`` is of good quality, from 0 to 1.
 
-    Null and empty texts get the score of the bias. All columns stay.
+    Null and empty texts get the score of the bias. All columns stay, but for one that is
+    named like the new one, which is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 

@@ -18,7 +18,9 @@ import numpy as np
 import regex
 
 # Words kept by each of the two caches of a Python worker; full caches start anew.
+# Longer words, such as lines of a text without spaces, seldom repeat and aren't kept.
 CACHED_WORDS = 1_000_000
+LONGEST_CACHED = 50
 
 # Id that ends each document.
 END_ID = 1
@@ -38,16 +40,18 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 class _Cache(dict):
-    """A dict that computes missing values and empties itself when full."""
+    """A dict that computes missing values, keeps those of short keys and empties itself when full."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[key] = value
         return value
 
 
