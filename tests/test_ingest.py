@@ -191,5 +191,25 @@ def test_refresh_end_to_end(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/work/ledger").count() == 1
     assert tuple(spark.read.parquet(f"{tmp_dir}/work/export_summary").first()) == (2, 2, 1)
     direct = M.dashboard_metrics(history.unionByName(
-        spark.read.parquet(f"{tmp_dir}/work/history").select(*schemas.HISTORY_COLUMNS)))
+        stores.read_history(spark, f"{tmp_dir}/work/history")))
     assert sorted(r.city for r in direct.collect()) == sorted(c for c, _ in out)
+
+
+def test_stream_takes_each_path_once(spark, tmp_dir):
+    from venuetally.sources import landing
+    from venuetally.streaming.ingest import start_ingest_stream
+    path = lambda day: f"maps_data/2025-08-0{day}/maps_data.json"
+    base = spark.createDataFrame([(path(1), dt.datetime(2025, 8, 1))], schemas.LEDGER)
+    stores_ = [f"{tmp_dir}/{n}" for n in ("history", "ledger", "rejects", "checkpoint")]
+
+    def land(*docs):
+        landing.land_documents(spark.createDataFrame(list(docs), "path string, value string"), f"{tmp_dir}/landing")
+        stream = landing.stream_landing(spark, f"{tmp_dir}/landing")
+        start_ingest_stream(stream, default_categories(spark), base, *stores_).awaitTermination()
+        return sorted((r.ingestion_timestamp // 86_400_000_000_000 - 20300, r["count"])
+                      for r in stores.read_history(spark, stores_[0]).where("rating_filter is null").collect())
+
+    assert land((path(1), _doc(1)), (path(2), _doc(2))) == [(2, 2)]  # day 1 was ingested before
+    assert land((path(2), _doc(9)), (path(3), _doc(3))) == [(2, 2), (3, 3)]  # day 2 is written again
+    assert land((path(1), _doc(8)), (path(4), _doc(4))) == [(2, 2), (3, 3), (4, 4)]
+    assert sorted(r.path for r in stores.read_ledger(spark, stores_[1]).collect()) == [path(2), path(3), path(4)]

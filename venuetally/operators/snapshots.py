@@ -225,7 +225,7 @@ def response_rows(files: DataFrame, categories: DataFrame) -> DataFrame:
     """Every file, failed city and response of the candidates in one frame,
     parsed once, from which both the key-time history rows
     (``rows_by_key_time``) and the rejects (``rejects_of``) are taken."""
-    return _response_rows(files, categories, with_key_check=True)
+    return _response_rows(files, categories, with_key_check=True).drop("resp")
 
 
 def rows_by_key_time(responses: DataFrame) -> DataFrame:

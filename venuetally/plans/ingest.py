@@ -9,9 +9,9 @@ Three ways to choose files:
 * ``replay_daily_runs`` -- what a year of daily runs would have appended,
   computed in one set-based pass instead of one job per day.
 
-Writes go to a history store (one partition per source file, so a retry
-replaces its own rows) and then to the ledger; a crash between the two
-leaves a batch that the retry rewrites in place.
+Writes go to a history store (where a source file written again replaces its
+own rows) and then to the ledger; a crash between the two leaves a batch that
+the retry replaces.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from venuetally import schemas
 from venuetally.functions import paths as P
 from venuetally.functions import time as T
 from venuetally.operators import snapshots as S
-from venuetally.session import materialize
+from venuetally.session import intermediate
+from venuetally.sources import history_store as history
 from venuetally.sources import stores
 
 RUN_HOUR = 6  # the daily job runs at 06:00 UTC
@@ -35,13 +36,13 @@ def ns_to_datetime(ns: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(ns / 1e9, tz=dt.timezone.utc)
 
 
-def append_history(rows: DataFrame, history_store: str) -> None:
+def append_history(rows: DataFrame, history_store: str) -> DataFrame:
     """Write one or more batches (rows with ``source_path``) into the store.
 
     Creates the store if missing; a batch written again replaces its earlier
-    rows; other batches are never touched.
+    rows; other batches are never touched. Returns the rows written.
     """
-    stores.write_batches(rows, history_store)
+    return history.append(rows, history_store)
 
 
 def mark_processed(ledger: DataFrame, paths: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -74,14 +75,12 @@ def ingest_latest(spark: SparkSession, files: DataFrame, categories: DataFrame,
     batch = S.normalize_snapshots(chosen, categories, run_ns)
     if batch.isEmpty():
         return empty
-    append_history(batch, history_store)
+    written = append_history(batch, history_store)
     if rejects_store:
         report = S.failed_city_report(chosen).withColumn("run_ns", F.lit(run_ns))
         stores.append_rows(report, rejects_store, "run_ns")
     stores.append_ledger(mark_processed(ledger, chosen, ns_to_datetime(run_ns)), ledger_store)
-    return (stores.read_store(spark, history_store, schemas.HISTORY_STORE)
-            .where(F.col("batch_id") == stores.batch_id(F.lit(path)))
-            .select(*schemas.HISTORY_COLUMNS))
+    return written.select(*schemas.HISTORY_COLUMNS)
 
 
 def ingest_backfill(spark: SparkSession, files: DataFrame, categories: DataFrame, ledger: DataFrame,
@@ -89,23 +88,20 @@ def ingest_backfill(spark: SparkSession, files: DataFrame, categories: DataFrame
                     run_time: dt.datetime) -> DataFrame:
     """Ingest every unprocessed snapshot file, each with its own key time.
 
-    All files are flattened in one distributed pass and written as one
-    batch partition each. Files are marked only after the write; a run that
+    All files are flattened in one distributed pass and written together. Files are marked only after the write; a run that
     stops before marking is rewritten in place by the next run. Returns the
     rows of this run (with ``source_path``).
     """
     ledger = stores.read_ledger(spark, ledger_store, ledger)
     todo = files.join(S.unprocessed_files(files, ledger).select("path"), "path", "left_semi")
-    # One parse serves both the history rows and the rejects; the cache is
-    # rebuilt from its lineage if an executor is lost.
-    parsed = S.response_rows(todo, categories).persist()
-    written = materialize(S.rows_by_key_time(parsed), "backfill")
-    append_history(written, history_store)
-    if rejects_store:
-        stamp = int(run_time.timestamp() * 1e9)
-        stores.append_rows(S.rejects_of(parsed).withColumn("run_ns", F.lit(stamp)),
-                           rejects_store, "run_ns")
-    parsed.unpersist()
+    with intermediate(spark) as keep:
+        # One parse serves both the history rows and the rejects.
+        parsed = keep(S.response_rows(todo, categories), "responses")
+        written = append_history(S.rows_by_key_time(parsed), history_store)
+        if rejects_store:
+            stamp = int(run_time.timestamp() * 1e9)
+            stores.append_rows(S.rejects_of(parsed).withColumn("run_ns", F.lit(stamp)),
+                               rejects_store, "run_ns")
     stores.append_ledger(mark_processed(ledger, written.select(F.col("source_path").alias("path")),
                                         run_time), ledger_store)
     return written.select("source_path", *schemas.HISTORY_COLUMNS)

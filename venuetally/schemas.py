@@ -60,11 +60,11 @@ HISTORY = T.StructType([
 ])
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
 
-# Rows of a history store also record the file they came from; the store is
-# partitioned by batch_id so that one batch can be replaced on its own.
+# Rows of a history store also record the file they came from, so that it can be
+# replaced on its own, and the write that stored them.
 HISTORY_STORE = T.StructType(HISTORY.fields + [
     T.StructField("source_path", T.StringType()),
-    T.StructField("batch_id", T.StringType()),
+    T.StructField("run", T.StringType()),
 ])
 
 METRICS = T.StructType([

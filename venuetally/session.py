@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuetally.sources import files
+
 # Settings every job needs: times are read and formatted in UTC, and a JSON
 # object with a repeated key keeps the last value, as Python's json module does.
 REQUIRED_CONF = {
@@ -60,3 +64,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def intermediate(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``materialize`` for tables that are only needed inside the block; they are removed after it."""
+    folder = work_dir(spark, "intermediate")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        files.remove_tree(spark, folder)

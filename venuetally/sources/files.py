@@ -5,6 +5,9 @@ Only paths travel through the driver; file contents never do.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +47,45 @@ def move(spark: SparkSession, src: str, dest: str) -> None:
     context.rename(s, d, options)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file in one step, unless there is one at ``path``; whether it was written."""
+    sc = spark.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    target = _path(spark, path)
+    fs = target.getFileSystem(conf)
+    fs.mkdirs(target.getParent())
+    draft = _path(spark, f"{path}.{uuid.uuid4().hex[:12]}.tmp")
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    options = sc._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(draft, target, options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception.getClass().getName()):
+            return False
+        raise
+    return True
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under a folder."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):

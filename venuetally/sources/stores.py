@@ -1,24 +1,16 @@
-"""Append-only stores: the count history and the processed-file ledger.
+"""The processed-file ledger and other stores that grow by appending.
 
-The history store is Parquet partitioned by ``batch_id`` (derived from the
-source file), written with dynamic partition overwrite: a new batch adds one
-partition, old partitions are never rewritten, and writing a batch again
-replaces only its own partition. The ledger store is appended after the
-history write it records.
+The ledger is appended after the history write that it records (see
+``history_store``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuetally import schemas
-from venuetally.sources import files
-
-
-def batch_id(source_path: Column) -> Column:
-    """Stable batch key of a source file."""
-    return F.substring(F.sha2(source_path, 256), 1, 24)
+from venuetally.sources import files, history_store
 
 
 def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -28,23 +20,10 @@ def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_batches(rows: DataFrame, store: str) -> None:
-    """Write history rows (with ``source_path``) into their batch partitions.
-
-    Creates the store when missing; replaces only the batches present in
-    ``rows``; never touches other batches.
-    """
-    out = rows.withColumn("batch_id", batch_id(F.col("source_path")))
-    (out.select(*[f.name for f in schemas.HISTORY_STORE.fields])
-     .repartition("batch_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(store))
-
-
 def read_history(spark: SparkSession, store: str, base: DataFrame | None = None) -> DataFrame:
     """History as the five columns: an optional read-only base table plus
     every batch in the store."""
-    stored = read_store(spark, store, schemas.HISTORY_STORE).select(*schemas.HISTORY_COLUMNS)
+    stored = history_store.read(spark, store).select(*schemas.HISTORY_COLUMNS)
     return stored if base is None else base.select(*schemas.HISTORY_COLUMNS).unionByName(stored)
 
 
