@@ -158,12 +158,13 @@ def test_landing_round_trip(spark, tmp_dir):
         ("weird#name%20?.json", "[]"),
     ], "path string, value string")
     written = landing.land_documents(docs, f"{tmp_dir}/landing")
-    assert written == sorted(r.path for r in docs.collect())
+    assert sorted(r.path for r in written.collect()) == sorted(r.path for r in docs.collect())
+    assert sorted(landing.read_documents(written, f"{tmp_dir}/landing").collect()) == sorted(docs.collect())
     back = {r.path: r.value for r in landing.read_landing(spark, f"{tmp_dir}/landing").collect()}
-    assert back == {r.path: r.value + "\n" for r in docs.collect()}
+    assert back == {r.path: r.value for r in docs.collect()}
     landing.land_documents(docs.limit(1).selectExpr("path", "'{}' AS value"), f"{tmp_dir}/landing")
     back = {r.path: r.value for r in landing.read_landing(spark, f"{tmp_dir}/landing").collect()}
-    assert back["shard-1/maps_data/2025-08-01/maps_data.json"] == "{}\n" and len(back) == 3
+    assert back["shard-1/maps_data/2025-08-01/maps_data.json"] == "{}" and len(back) == 3
 
 
 def test_refresh_end_to_end(spark, tmp_dir):

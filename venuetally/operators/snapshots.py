@@ -111,6 +111,34 @@ def split_failed_cities(files: DataFrame) -> DataFrame:
         J.string_or_null(F.element_at(obj, F.lit("error"))).alias("error"))
 
 
+def newest_entries(files: DataFrame) -> DataFrame:
+    """Per city, whether its entry in the newest file that names it is failed.
+
+    Files without a valid time key don't count. Of files with the same key, the one with
+    the smallest path is taken.
+    """
+    keyed = files.withColumn("key_ns", P.key_to_ns(P.snapshot_key(F.col("path")))).where(F.col("key_ns").isNotNull())
+    order = F.struct((-F.col("key_ns")).alias("age"), F.col("path"))
+    return city_entries(keyed, ["key_ns"]).groupBy("city").agg(F.min_by(_failed(F.col("city_obj")), order).alias("failed"))
+
+
+def newest_by_prefix(files: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(prefix, path): the newest candidate under each plain-text ``prefix``, as in ``latest_snapshot_file``.
+
+    A path meets only prefixes that it begins with: it is cut to each length that a prefix
+    has, and the cuts are joined by equality.
+    """
+    lengths = prefixes.select(F.length("prefix").alias("length")).distinct().agg(F.sort_array(F.collect_set("length")))
+    lengths = lengths.first()[0]  # no more than the longest path has characters
+    cuts = (candidates(files).select("path", P.snapshot_key(F.col("path")).alias("key"),
+                                     F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"))
+            .where(F.length("path") >= F.col("length"))
+            .withColumn("prefix", F.substring("path", F.lit(1), F.col("length"))))
+    return (cuts.join(prefixes.select("prefix").distinct(), "prefix", "left_semi")
+            .groupBy("prefix", "key").agg(F.min("path").alias("path"))
+            .groupBy("prefix").agg(F.max_by("path", "key").alias("path")))
+
+
 def _error_text(entries: DataFrame) -> Column:
     """Masked error text of a failed city: the "error" string, or the value as
     compact JSON when it is not an object; NULL for a null error."""

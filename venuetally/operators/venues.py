@@ -7,10 +7,11 @@ so a region holding a large share of the rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuetally.functions import time as T
+from venuetally.schemas import TOP_RATED_FILTER
 
 # Accuracy settings of the sketches: relative standard deviation of the
 # distinct-count estimate, and the quantile sketch size (error ~ 1/accuracy).
@@ -88,6 +89,41 @@ def venue_counts(venues: DataFrame, places: DataFrame, categories: DataFrame) ->
                     F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("count")))
 
 
+def venue_churn(venues: DataFrame, places: DataFrame, categories: DataFrame) -> DataFrame:
+    """Venues opened, closed, newly top-rated and no longer so, per listing date, region and type.
+
+    Each listing counts for its own date and, as the state before, for the next one. So a
+    venue's two states meet in one aggregation over (date, region, type, venue) instead of a
+    join, and copies of a listing collapse before the shuffle. The first date has no rows.
+    """
+    catalog = places.where(F.col("place_id").isNotNull()).select("place_id", "city")
+    types = categories.select("place_type").distinct()
+    # One row for each listing date.
+    dates = venues.select("snapshot_date").distinct()
+    dates = dates.select("snapshot_date", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("next"),
+                         (F.row_number().over(Window.orderBy("snapshot_date")) == 1).alias("is_first"))
+    top = F.coalesce(F.col("rating") >= TOP_RATED_FILTER, F.lit(False))
+    states = F.array(F.struct(F.when(~F.col("is_first"), F.col("snapshot_date")).alias("snapshot_date"), F.lit(True).alias("now")),
+                     F.struct(F.col("next").alias("snapshot_date"), F.lit(False).alias("now")))
+    shifted = (venues.join(catalog, "place_id", "left_semi").join(dates, "snapshot_date")
+               .select("venue_id", "place_id", top.alias("top"), "is_first", "snapshot_date", "next",
+                       F.explode_outer(F.array_distinct("types")).alias("place_type"))
+               .join(types, "place_type", "left_semi")
+               .select("venue_id", "place_id", "place_type", "top", F.explode(states).alias("state"))
+               .select("venue_id", "place_id", "place_type", "top", "state.*").where(F.col("snapshot_date").isNotNull()))
+    now = F.col("now")
+    per_venue = (shifted.groupBy("snapshot_date", "place_id", "place_type", "venue_id")
+                 .agg(F.max(now).alias("now"), F.max(~now).alias("before"),
+                      F.max(now & F.col("top")).alias("top_now"), F.max(~now & F.col("top")).alias("top_before")))
+    return (per_venue.groupBy("snapshot_date", "place_id", "place_type")
+            .agg(F.count_if("now").alias("total"), F.count_if(F.col("now") & ~F.col("before")).alias("opened"),
+                 F.count_if(F.col("before") & ~F.col("now")).alias("closed"),
+                 F.count_if(F.col("top_now") & ~F.col("top_before")).alias("gained_top"),
+                 F.count_if(F.col("top_before") & ~F.col("top_now")).alias("lost_top"))
+            .join(catalog, "place_id")
+            .select("snapshot_date", "place_id", "city", "place_type", "total", "opened", "closed", "gained_top", "lost_top"))
+
+
 def counts_as_history(counts: DataFrame) -> DataFrame:
     """Venue counts as history rows stamped with the listing day's midnight
     UTC; regions that share a city name add up."""

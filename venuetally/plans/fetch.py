@@ -19,7 +19,7 @@ from venuetally.operators.catalog import select_cities
 from venuetally.sources import landing
 
 
-def _documents(counts: DataFrame, doc_cols: list[str]) -> DataFrame:
+def documents(counts: DataFrame, doc_cols: list[str]) -> DataFrame:
     """Nest (doc keys, city, category, count) rows into one JSON text per doc."""
     per_city = (counts.groupBy(*doc_cols, "city", "category")
                 .agg(F.sum("count").cast("long").alias("count"))
@@ -42,7 +42,7 @@ def fetch_snapshot(places: DataFrame, categories: DataFrame, venues: DataFrame,
     cities = select_cities(places, names)
     listed = venues.where(F.col("snapshot_date") == F.lit(day))
     counts = V.venue_counts(listed, cities, categories)
-    doc = _documents(counts, []).select(
+    doc = documents(counts, []).select(
         P.legacy_path(F.lit(run_time).cast("timestamp")).alias("path"), "value")
     return _land(doc, landing_root)
 
@@ -51,7 +51,7 @@ def backfill_snapshots(places: DataFrame, categories: DataFrame, venues: DataFra
                        landing_root: str | None = None) -> DataFrame:
     """One dated-layout document per listing date, all cities."""
     counts = V.venue_counts(venues, places, categories)
-    docs = _documents(counts, ["snapshot_date"]).select(
+    docs = documents(counts, ["snapshot_date"]).select(
         P.dated_path(F.col("snapshot_date")).alias("path"), "value")
     return _land(docs, landing_root)
 
@@ -73,7 +73,4 @@ def _land(docs: DataFrame, landing_root: str | None) -> DataFrame:
     return what was landed, read back from the files."""
     if not landing_root:
         return docs
-    written = landing.land_documents(docs, landing_root)
-    spark = docs.sparkSession
-    landed = landing.read_landing(spark, landing_root).select("path", "value")
-    return landed.where(F.col("path").isin(written))
+    return landing.read_documents(landing.land_documents(docs, landing_root), landing_root)

@@ -31,6 +31,9 @@ from venuetally.sources import stores
 
 RUN_HOUR = 6  # the daily job runs at 06:00 UTC
 
+# Which pattern chose each ingested file.
+PICKS = "pattern string, source_path string"
+
 
 def ns_to_datetime(ns: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(ns / 1e9, tz=dt.timezone.utc)
@@ -107,6 +110,46 @@ def ingest_backfill(spark: SparkSession, files: DataFrame, categories: DataFrame
     return written.select("source_path", *schemas.HISTORY_COLUMNS)
 
 
+def folder_patterns(files: DataFrame) -> DataFrame:
+    """A pattern for each top-level folder of the landing area."""
+    return (files.where(F.col("path").contains("/")).select(F.concat(F.substring_index("path", "/", 1), F.lit("/*")).alias("pattern"))
+            .distinct())
+
+
+def ingest_by_pattern(spark: SparkSession, files: DataFrame, categories: DataFrame, ledger: DataFrame,
+                      history_store: str, ledger_store: str, picks_store: str, rejects_store: str,
+                      run_time: dt.datetime, patterns: DataFrame | None = None) -> DataFrame:
+    """Ingest the newest file of each path pattern, stamped with its upload time.
+
+    ``patterns`` holds them in column ``pattern``; the default is one for each top-level
+    folder. A pattern whose newest file is in the ledger, or yields no rows, gives nothing;
+    no older file takes its place. A file that several patterns choose counts for the first of
+    them by name. ``picks_store`` keeps which pattern chose each file. Returns all rows that this
+    job has added to the history so far, with their pattern.
+    """
+    ledger = stores.read_ledger(spark, ledger_store, ledger)
+    patterns = (folder_patterns(files) if patterns is None else patterns.select("pattern").distinct()).withColumn(
+        "prefix", P.pattern_prefix_col(F.col("pattern")))
+    newest = S.newest_by_prefix(files, patterns).join(patterns, "prefix").groupBy("path").agg(F.min("pattern").alias("pattern"))
+    with intermediate(spark) as keep:
+        chosen = keep(files.join(newest, "path").join(ledger.select("path").distinct(), "path", "left_anti")
+                      .withColumn("uploaded_ns", T.timestamp_to_ns(F.col("modified_at"))), "chosen")
+        rows = keep(S.flattened_counts(chosen, categories, ["pattern", "uploaded_ns"]).where(F.col("count").isNotNull())
+                    .select("pattern", F.col("path").alias("source_path"), F.col("uploaded_ns").alias("ingestion_timestamp"),
+                            "city", "place_type", "rating_filter", "count"), "rows")
+        if not rows.isEmpty():
+            picked = rows.select("pattern", "source_path").distinct()
+            picked.write.mode("append").parquet(picks_store)
+            append_history(rows.drop("pattern"), history_store)
+            stamp = int(run_time.timestamp()) * 10 ** 9
+            stores.append_rows(S.failed_city_report(chosen).withColumn("run_ns", F.lit(stamp)), rejects_store, "run_ns")
+            stores.append_ledger(mark_processed(ledger, picked.select(F.col("source_path").alias("path")), run_time), ledger_store)
+    # A run that stopped before its history write may have left a pick without rows, and a second one.
+    picks = stores.read_store(spark, picks_store, PICKS).distinct()
+    return (history.read(spark, history_store).join(picks, "source_path")
+            .select("pattern", "source_path", *schemas.HISTORY_COLUMNS))
+
+
 def replay_daily_runs(files: DataFrame, categories: DataFrame, prefix: str = "") -> DataFrame:
     """History that daily newest-file runs would append over the landing area.
 

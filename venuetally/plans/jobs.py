@@ -11,21 +11,24 @@ tables themselves are only read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuetally import schemas, session
+from venuetally.functions import paths as P
 from venuetally.functions import time as T
 from venuetally.operators import catalog as C
 from venuetally.operators import history as H
 from venuetally.operators import metrics as M
+from venuetally.operators import names as N
 from venuetally.operators import reports as R
 from venuetally.operators import responses as Q
 from venuetally.operators import snapshots as S
 from venuetally.operators import trends as TR
 from venuetally.operators import venues as V
-from venuetally.plans import fetch, ingest, serve
+from venuetally.plans import fetch, ingest, repair, serve
 from venuetally.plans.refresh import refresh as run_refresh
 from venuetally.sources import stores
 from venuetally.sources.tables import read_table
@@ -85,6 +88,14 @@ def latest_listings(spark, root):
     return V.latest_listings(_t(spark, root, "venues"))
 
 
+def venue_churn(spark, root):
+    return V.venue_churn(_t(spark, root, "venues"), _t(spark, root, "places"), _t(spark, root, "categories"))
+
+
+def resolve_city_names(spark, root):
+    return N.resolve_city_names(_t(spark, root, "places"), _t(spark, root, "snapshots"), _t(spark, root, "count_history"))
+
+
 def approx_distinct_venues(spark, root):
     return V.approx_distinct_venues(_t(spark, root, "venues"))
 
@@ -135,6 +146,21 @@ def backfill_snapshots(spark, root):
                                     _t(spark, root, "venues"), session.work_dir(spark, "landing"))
 
 
+def refetch_failed(spark, root):
+    """Recount failed cities just after the newest landed document."""
+    files = _t(spark, root, "snapshots")
+    keys = S.candidates(files).agg(F.max(P.key_to_ns(P.snapshot_key(F.col("path")))))
+    newest = max(_newest_upload_ns(files), _scalar(keys) or 0)
+    work = session.work_dir(spark, "refetch")
+    return repair.refetch_failed(files, _t(spark, root, "places"), _t(spark, root, "categories"), _t(spark, root, "venues"),
+                                 dt.datetime.fromtimestamp(newest // 10 ** 9 + 1, UTC), f"{work}/landing", f"{work}/unresolved")
+
+
+def restate_snapshots(spark, root):
+    return repair.restate_snapshots(_t(spark, root, "places"), _t(spark, root, "categories"), _t(spark, root, "venues"),
+                                    session.work_dir(spark, "landing"))
+
+
 def snapshot_path(spark, root):
     return H.snapshot_paths(_t(spark, root, "count_history"))
 
@@ -273,6 +299,16 @@ def ingest_backfill(spark, root, work=None):
                                   f"{work}/rejects", run_time)
 
 
+def ingest_by_pattern(spark, root):
+    """The newest file of each landing folder. The job's stores are kept for each tables folder,
+    so that a second run finds what the first one did."""
+    files = _t(spark, root, "snapshots")
+    work = f"{session.checkpoint_root(spark)}/ingest_by_pattern/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    run_time = dt.datetime.fromtimestamp(_newest_upload_ns(files) / 1e9, UTC)
+    return ingest.ingest_by_pattern(spark, files, _t(spark, root, "categories"), _t(spark, root, "ledger"), f"{work}/history",
+                                    f"{work}/ledger", f"{work}/picks", f"{work}/rejects", run_time)
+
+
 def replay_daily_runs(spark, root):
     return ingest.replay_daily_runs(_t(spark, root, "snapshots"), _t(spark, root, "categories"))
 

@@ -7,13 +7,17 @@ either. Writing lands one document per row at its own relative path.
 
 from __future__ import annotations
 
+import re
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuetally.session import materialize
 from venuetally.sources import files
 
 # How long after its modification time a landed file is still taken by a stream.
@@ -53,33 +57,47 @@ def stream_landing(spark: SparkSession, root: str, max_files: int | None = None)
     return as_snapshots(reader.load(root), files.qualified(spark, root))
 
 
-def land_documents(docs: DataFrame, root: str) -> list[str]:
-    """Write each (path, value) row as the file ``root/path``.
+def land_documents(docs: DataFrame, root: str) -> DataFrame:
+    """Write each (path, value) row as the file ``root/path`` and return the paths written.
 
-    Spark writes the documents in parallel into a staging folder
-    partitioned by the path (one folder per document, the path escaped in
-    its name); the driver lists those folders and moves each file to its
-    path, so only names pass through the driver and the documents are
-    computed once. An existing file at a path is replaced. Returns the
-    relative paths written.
+    Tasks write the files themselves, each under a hidden name first and then in one step
+    under its own, so that readers never see half a file and a task that is run again
+    writes the same file. A file already at a path is replaced. Paths must be unique.
     """
-    spark = docs.sparkSession
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    (docs.select(F.col("path").alias("landing_path"), "value")
-     .repartition("landing_path")
-     .write.partitionBy("landing_path").text(staging))
-    written = []
-    for name in files.list_dirs(spark, staging):
-        if not name.startswith("landing_path="):
-            continue
-        rel = unquote(name[len("landing_path="):])
-        parts = [p for p in files.list_files(spark, f"{staging}/{name}")
-                 if p.rsplit("/", 1)[-1].startswith("part-")]
-        if parts:
-            files.move(spark, parts[0], f"{root.rstrip('/')}/{rel}")
-            written.append(rel)
-    files.remove_tree(spark, staging)
-    return sorted(written)
+    uri = files.qualified(docs.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _store(uri)
+        for batch in batches:
+            for path, value in zip(batch["path"].to_pylist(), batch["value"].to_pylist()):
+                parent, name = f"{folder}/{path}".rsplit("/", 1)
+                store.create_dir(parent, recursive=True)
+                draft = f"{parent}/_{name}.{uuid.uuid4().hex[:12]}"
+                with store.open_output_stream(draft) as out:
+                    out.write((value or "").encode())
+                store.move(draft, f"{parent}/{name}")
+            yield batch.select(["path"])
+
+    return materialize(docs.select("path", "value").mapInArrow(write, "path string"), "landed")
+
+
+def read_documents(paths: DataFrame, root: str) -> DataFrame:
+    """The files ``root/path`` of a table of paths, as (path, value). No folder is listed."""
+    uri = files.qualified(paths.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _store(uri)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with store.open_input_stream(f"{folder}/{path}") as file:
+                    yield pa.RecordBatch.from_pydict({"path": [path], "value": [file.read().decode("utf-8", "replace")]})
+
+    return paths.select("path").mapInArrow(read, "path string, value string")
+
+
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there, for use in tasks."""
+    return fs.FileSystem.from_uri(uri.replace("file:/", "file:///", 1) if re.match("file:/(?!/)", uri) else uri)
 
 
 def read_place_catalog(spark: SparkSession, path: str) -> DataFrame:
