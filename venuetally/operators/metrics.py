@@ -6,9 +6,8 @@ city and place type the rows with no rating filter sum to the total and the
 rows with the top-rated filter sum to the top-rated count. Groups with a
 positive total get a 2-decimal percentage and a rank within their type.
 
-The history is first summed per (city, type, batch) -- a partial
-aggregation, so a city with many rows never sits in one task -- and only
-those sums meet the per-city newest time.
+The newest time of each city is found first, by a partial aggregation, so that
+a city with many rows never sits in one task; only rows at these times are summed.
 """
 
 from __future__ import annotations
@@ -30,15 +29,15 @@ def usable_history(history: DataFrame) -> DataFrame:
     return history.where(F.col("city").isNotNull() & F.col(TS).isNotNull())
 
 
-def batch_totals(history: DataFrame) -> DataFrame:
-    """Per (city, place_type, batch): total and top-rated count.
+def batch_totals(history: DataFrame, *more_keys: str) -> DataFrame:
+    """Per (city, place_type, batch) and any further key: total and top-rated count.
 
     NULL counts and other rating filters add 0; duplicates add up.
     """
     rf, cnt = F.col("rating_filter"), F.col("count")
     zero = F.lit(0).cast("long")
     return (usable_history(history)
-            .groupBy("city", "place_type", TS)
+            .groupBy("city", "place_type", TS, *more_keys)
             .agg(F.coalesce(F.sum(F.when(rf.isNull(), cnt).otherwise(zero)), zero).alias("total_count"),
                  F.coalesce(F.sum(F.when(rf == F.lit(schemas.TOP_RATED_FILTER), cnt)
                                   .otherwise(zero)), zero).alias("excellent_count")))
@@ -60,11 +59,11 @@ def latest_per_city(history: DataFrame) -> DataFrame:
 
 
 def pivot_counts(history: DataFrame) -> DataFrame:
-    """Per (city, place_type) of each city's newest batch: total and top-rated."""
-    sums = batch_totals(history)
-    latest = sums.groupBy("city").agg(F.max(TS).alias(TS))
-    return (sums.join(latest, ["city", TS], "left_semi")
-            .select("city", "place_type", TS, "total_count", "excellent_count"))
+    """Per (city, place_type) of each city's newest batch: total and top-rated.
+
+    Only the rows of the newest batches are summed.
+    """
+    return batch_totals(latest_per_city(history)).select("city", "place_type", TS, "total_count", "excellent_count")
 
 
 def positive_totals(pivot: DataFrame) -> DataFrame:
@@ -81,11 +80,16 @@ def with_percentage(df: DataFrame) -> DataFrame:
 
 
 def with_rank(df: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Rank within place type (and any extra group columns) by the unrounded
-    ratio, descending; ties share a rank and leave a gap."""
-    group_cols = group_cols or ["place_type"]
+    """Rank within place type by the unrounded ratio, descending; ties share a rank
+    and leave a gap.
+
+    Other ``group_cols``, such as day and place type, must make groups that fit a task.
+    """
     scored = df.withColumn("_ratio", N.safe_ratio(F.col("excellent_count"), F.col("total_count")))
-    return rank_desc(scored, group_cols, "_ratio", "excellence_rank").drop("_ratio")
+    if group_cols:
+        within = Window.partitionBy(*group_cols).orderBy(F.desc("_ratio"))
+        return scored.withColumn("excellence_rank", F.rank().over(within).cast("long")).drop("_ratio")
+    return rank_desc(scored, ["place_type"], "_ratio", "excellence_rank").drop("_ratio")
 
 
 def excellence_percentage(history: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ def rank_desc(df: DataFrame, group_cols: list[str], score: str, out: str = "rank
        broadcasts the pairs or splits a score shared by very many rows.
     """
     keys = [*group_cols, score]
+    df = materialize(df, "to-rank")  # read twice below
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     ordered = materialize(
         counted.repartitionByRange(_partitions(df), *[F.col(c) for c in group_cols], F.col(score).desc())
