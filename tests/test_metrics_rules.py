@@ -5,6 +5,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from venuetally import schemas
 from venuetally.functions import time as T
 from venuetally.operators import history as H
 from venuetally.operators import metrics as M
+from venuetally.operators import ranking
 from venuetally.operators import reports as R
 from venuetally.operators import trends as TR
 from venuetally.operators.ranking import previous_points, rank_desc
@@ -87,12 +89,14 @@ def test_rank_matches_window_rank(spark):
     assert got == want
 
 
-def test_previous_points_match_lag(spark):
+@pytest.mark.parametrize("piece", [2, 50, ranking.PIECE])
+def test_previous_points_match_lag(spark, monkeypatch, piece):
+    monkeypatch.setattr(ranking, "PIECE", piece)
     rng = random.Random(3)
     rows = [(f"s{rng.randrange(4)}", rng.randrange(10 ** 6) * 1_000_000_000_000, float(rng.randrange(100)))
             for _ in range(800)]
     df = spark.createDataFrame(rows, "s string, t long, v double").dropDuplicates(["s", "t"])
-    got = previous_points(df, ["s"], "t", T.day_index(F.col("t")), ["v"], 3)
+    got = previous_points(df, ["s"], "t", ["v"], 3)
     got = {(r.s, r.t): ([p.v for p in r._prev], r._n_before) for r in got.collect()}
     pdf = df.toPandas().sort_values(["s", "t"])
     for s, grp in pdf.groupby("s"):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 NS_PER_MS = 1_000_000
 NS_PER_US = 1_000
 NS_PER_DAY = 86_400_000_000_000
-NS_PER_HOUR = 3_600_000_000_000
 
 
 def floor_div(x: Column, d: int) -> Column:
@@ -51,6 +50,3 @@ def day_index(ns: Column) -> Column:
     return floor_div(ns, NS_PER_DAY)
 
 
-def hour_index(ns: Column) -> Column:
-    """Whole hours since the epoch of an epoch-ns time."""
-    return floor_div(ns, NS_PER_HOUR)

@@ -102,7 +102,7 @@ def city_excellence_trend(history: DataFrame) -> DataFrame:
     """Every batch's share per city and type, with the change from the
     previous batch of the same series."""
     series = batch_series(history)
-    prev = previous_points(series, ["city", "place_type"], TS, T.hour_index(F.col(TS)),
+    prev = previous_points(series, ["city", "place_type"], TS,
                            ["excellence_percentage"], 1)
     prev_pct = F.element_at(F.col("_prev"), -1).getField("excellence_percentage")
     return (prev.withColumn("prev_percentage", F.when(F.size("_prev") > 0, prev_pct))

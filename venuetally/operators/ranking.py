@@ -8,12 +8,16 @@ missing prefix information from small per-piece tables instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuetally.session import materialize
 
 
+# Points of a series that one task looks back over.
+PIECE = 10_000
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -62,39 +66,41 @@ def rank_desc(df: DataFrame, group_cols: list[str], score: str, out: str = "rank
     return df.join(ranks, cond).drop(*[f"_k_{c}" for c in keys])
 
 
-def previous_points(df: DataFrame, series_cols: list[str], order_col: str, bucket: Column,
-                    value_cols: list[str], k: int) -> DataFrame:
+def previous_points(df: DataFrame, series_cols: list[str], order_col: str, value_cols: list[str], k: int) -> DataFrame:
     """Add ``_prev`` (the up to ``k`` previous points of the row's series, oldest
     first, as structs of ``order_col`` and ``value_cols``) and ``_n_before``
     (the number of earlier points in the series).
 
-    Each series is cut into pieces by ``bucket`` (a column that grows with
-    ``order_col``, e.g. the hour). Windows run per piece; the last ``k`` points
-    and the size of every earlier piece come from a small table with one row
-    per piece, so one long series never lands in a single task.
+    A series is cut into a piece for every ``PIECE`` points, at even steps of the whole
+    number ``order_col``, so that a long one never lands in a single task. Windows run per
+    piece. Only series of several pieces need the points before each piece: a small table
+    with one row per such piece holds the last ``k`` and their number. ``series_cols`` must
+    not be null.
     """
-    point = F.struct(F.col(order_col).alias("o"), *[F.col(c) for c in value_cols])
+    order = F.col(order_col)
+    pieces = F.ceil(F.col("_n") / PIECE)
+    long = (df.groupBy(*series_cols).agg(F.count("*").alias("_n"), F.min(order).alias("_low"), F.max(order).alias("_high"))
+            .where(F.col("_n") > PIECE)
+            .select(*series_cols, "_low", ((F.col("_high") - F.col("_low")) / pieces + 1).cast("long").alias("_step")))
     piece_cols = [*series_cols, "_piece"]
-    pts = df.withColumn("_piece", bucket).withColumn("_pt", point)
-    in_piece = Window.partitionBy(*piece_cols).orderBy(order_col)
-    pts = (pts.withColumn("_within", F.collect_list("_pt").over(in_piece.rowsBetween(-k, -1)))
-              .withColumn("_pos", F.row_number().over(in_piece))
-              .withColumn("_from_end", F.row_number().over(
-                  Window.partitionBy(*piece_cols).orderBy(F.col(order_col).desc()))))
-    pieces = (pts.where(F.col("_from_end") <= k)
-              .groupBy(*piece_cols)
-              .agg(F.array_sort(F.collect_list("_pt")).alias("_tail"),
-                   F.max("_pos").alias("_size")))
+    pts = (df.join(long, series_cols, "left")
+           .withColumn("_piece", F.floor((order - F.col("_low")) / F.col("_step")))
+           .withColumn("_pt", F.struct(order.alias("o"), *value_cols)).drop("_low", "_step"))
+    latest = Window.partitionBy(*piece_cols).orderBy(order.desc())
     earlier = Window.partitionBy(*series_cols).orderBy("_piece")
-    pieces = (pieces
-              .withColumn("_carry", F.flatten(F.collect_list("_tail").over(
-                  earlier.rowsBetween(-k, -1))))
-              .withColumn("_count_before", F.coalesce(F.sum("_size").over(
-                  earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .select(*piece_cols, "_carry", "_count_before"))
-    joined = pts.join(pieces, piece_cols)
-    both = F.concat(F.array_sort(F.col("_carry")), F.col("_within"))
-    return (joined
-            .withColumn("_prev", F.slice(both, F.greatest(F.size(both) - F.lit(k) + 1, F.lit(1)), k))
-            .withColumn("_n_before", (F.col("_count_before") + F.col("_pos") - 1).cast("long"))
-            .drop("_piece", "_pt", "_within", "_pos", "_from_end", "_carry", "_count_before"))
+    before = (pts.where(F.col("_piece").isNotNull())
+              .select(*piece_cols, "_pt", F.row_number().over(latest).alias("_from_end"),
+                      F.count("*").over(Window.partitionBy(*piece_cols)).alias("_size"))
+              .where(F.col("_from_end") <= k)
+              .groupBy(*piece_cols).agg(F.array_sort(F.collect_list("_pt")).alias("_tail"), F.first("_size").alias("_size"))
+              .select(*piece_cols, F.flatten(F.collect_list("_tail").over(earlier.rowsBetween(-k, -1))).alias("_carry"),
+                      F.sum("_size").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_count_before")))
+    in_piece = Window.partitionBy(*piece_cols).orderBy(order_col)
+    within = F.collect_list("_pt").over(in_piece.rowsBetween(-k, -1))
+    joined = (pts.withColumn("_within", within).withColumn("_pos", F.row_number().over(in_piece))
+              .join(before, piece_cols, "left"))
+    both = F.when(F.size("_carry") > 0, F.concat("_carry", "_within")).otherwise(F.col("_within"))
+    return (joined.withColumn("_both", both)
+            .withColumn("_prev", F.slice("_both", F.greatest(F.size("_both") - F.lit(k) + 1, F.lit(1)), k))
+            .withColumn("_n_before", (F.coalesce("_count_before", F.lit(0)) + F.col("_pos") - 1).cast("long"))
+            .drop("_piece", "_pt", "_within", "_pos", "_both", "_carry", "_count_before"))

@@ -47,11 +47,13 @@ def count_trend_fit(history: DataFrame) -> DataFrame:
 
 
 def _median(values: Column) -> Column:
-    s = F.array_sort(values)
-    n = F.size(s)
-    mid = (n / 2).cast("int")
-    return F.when(n % 2 == 1, F.element_at(s, mid + 1)).otherwise(
-        (F.element_at(s, F.greatest(mid, F.lit(1))) + F.element_at(s, mid + 1)) / F.lit(2.0))
+    def middle(s: Column) -> Column:
+        mid = (F.size(s) / 2).cast("int")
+        return F.when(F.size(s) % 2 == 1, F.element_at(s, mid + 1)).otherwise(
+            (F.element_at(s, F.greatest(mid, F.lit(1))) + F.element_at(s, mid + 1)) / F.lit(2.0))
+
+    # As an element of an array, the sorted values are computed once.
+    return F.transform(F.array(F.array_sort(values)), middle)[0]
 
 
 def count_anomalies(history: DataFrame) -> DataFrame:
@@ -61,8 +63,7 @@ def count_anomalies(history: DataFrame) -> DataFrame:
     deviation from it (at least 1). A point needs 5 earlier points.
     """
     series = batch_series(history).withColumn("_y", F.col("total_count").cast("double"))
-    prev = previous_points(series, ["city", "place_type"], TS, T.hour_index(F.col(TS)),
-                           ["_y"], ANOMALY_WINDOW)
+    prev = previous_points(series, ["city", "place_type"], TS, ["_y"], ANOMALY_WINDOW)
     vals = F.transform(F.col("_prev"), lambda p: p.getField("_y"))
     scored = (prev.where(F.col("_n_before") >= ANOMALY_MIN_HISTORY)
               .withColumn("baseline", _median(vals))
