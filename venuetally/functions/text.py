@@ -13,6 +13,10 @@ DISPLAY_LABELS = {"cafe": "Cafes", "restaurant": "Restaurants"}
 KEY_PATTERN = r"""key=[^&\s"']+"""
 
 
+# A leaked key: what follows "key=" as long as it can be part of one.
+LEAKED_KEY = "(?<=key=)[A-Za-z0-9_-]+"
+
+
 def title_case(s: Column) -> Column:
     """Upper-case the first letter and each letter after a character that is
     neither a letter nor a digit; lower-case all other letters
@@ -40,3 +44,14 @@ def place_type_display(place_type: Column) -> Column:
 def mask_keys(text: Column) -> Column:
     """Replace every service key value by ***."""
     return F.regexp_replace(text, KEY_PATTERN, "key=***")
+
+
+def leaked_keys(text: Column) -> Column:
+    """All keys in a text, repeats included; none for a null text."""
+    found = F.regexp_extract_all(text, F.lit(LEAKED_KEY), F.lit(0))
+    return F.when(text.contains("key="), found).otherwise(F.array().cast("array<string>"))
+
+
+def without_leaked_keys(text: Column) -> Column:
+    """The text with *** in place of each key and nothing else changed."""
+    return F.regexp_replace(text, LEAKED_KEY, "***")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuetally import schemas
@@ -11,6 +11,8 @@ from venuetally.functions import text as X
 from venuetally.functions import time as T
 from venuetally.operators.metrics import TS, batch_totals, usable_history, with_percentage
 from venuetally.operators.ranking import previous_points
+from venuetally.operators.venues import venue_counts
+from venuetally.session import materialize
 
 
 def union_history(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -130,3 +132,43 @@ def catalog_coverage(places: DataFrame, additions: DataFrame, history: DataFrame
             .where(F.col("last_ns").isNull() | (lag > days * T.NS_PER_DAY))
             .select("place_id", "city", F.when(F.col("last_ns").isNull(), "never").otherwise("stale").alias("status"),
                     "last_ns", T.floor_div(lag, T.NS_PER_DAY).alias("lag_days")))
+
+
+def audit_ingested_counts(history: DataFrame, venues: DataFrame, places: DataFrame, categories: DataFrame) -> DataFrame:
+    """Compare every batch's counts with the venue listings of its time, per city, type and filter.
+
+    A batch is compared with the city's newest listing date that began before it. Batch counts
+    without such a date, or of a type and filter that aren't counted, are left out. Each city
+    has a short list of its listing dates, in which a batch finds its own.
+    """
+    kinds = categories.groupBy("place_type", "rating_filter").agg(F.min("category").alias("category"), F.min("position").alias("position"))
+    listed = (venue_counts(venues, places, kinds).groupBy("city", "snapshot_date", "category").agg(F.sum("count").alias("listed")))
+    listed = materialize(listed, "listed-counts")
+    dates = listed.groupBy("city").agg(F.collect_set("snapshot_date").alias("dates"))
+    counted = (usable_history(history).where(F.col("count").isNotNull()).groupBy(TS, "city", "place_type", "rating_filter")
+               .agg(F.sum("count").alias("ingested")))
+    kind = kinds.select(F.col("place_type").alias("_type"), F.col("rating_filter").alias("_filter"), "category")
+    batches = (counted.join(kind, (F.col("place_type") == F.col("_type")) & F.col("rating_filter").eqNullSafe(F.col("_filter")))
+               .join(dates, "city")
+               .withColumn("snapshot_date", F.array_max(F.filter("dates", lambda d: T.date_to_ns(d) <= F.col(TS)))).drop("dates"))
+    gap = F.col("ingested") - F.col("listed")
+    return (batches.join(listed, ["city", "snapshot_date", "category"]).withColumn("gap", gap)
+            .groupBy("city", "place_type", "rating_filter")
+            .agg(F.count("*").alias("batches"), F.count_if(F.col("gap") == 0).alias("matching"), F.avg("gap").alias("mean_gap"),
+                 F.max(F.abs("gap")).alias("largest_gap"), F.max_by("gap", TS).alias("last_gap")))
+
+
+def leader_spells(series: DataFrame) -> DataFrame:
+    """How long each city led its place type, from ``metrics.daily_metrics_series``.
+
+    Only leaders are kept, so a window holds at most one row for each day of a city or one for
+    each city tied on a day. Days that follow each other have the same distance to their number.
+    """
+    leaders = series.where(F.col("excellence_rank") == 1).select("place_type", "city", "day", "excellence_percentage")
+    tied = F.count("*").over(Window.partitionBy("place_type", "day")) > 1
+    number = F.row_number().over(Window.partitionBy("place_type", "city").orderBy("day"))
+    return (leaders.withColumn("tied", tied).withColumn("start", F.date_sub("day", number))
+            .groupBy("place_type", "city", "start")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"),
+                 F.max("excellence_percentage").alias("peak_percentage"), F.max("tied").alias("shared"))
+            .drop("start"))

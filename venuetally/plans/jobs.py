@@ -161,6 +161,11 @@ def restate_snapshots(spark, root):
                                     session.work_dir(spark, "landing"))
 
 
+def purge_leaked_keys(spark, root):
+    work = session.work_dir(spark, "purge")
+    return repair.purge_leaked_keys(_t(spark, root, "snapshots"), _t(spark, root, "responses"), f"{work}/landing", f"{work}/responses")
+
+
 def snapshot_path(spark, root):
     return H.snapshot_paths(_t(spark, root, "count_history"))
 
@@ -388,6 +393,15 @@ def history_validation(spark, root):
     return session.materialize(H.history_validation(_t(spark, root, "count_history")), "quarantine")
 
 
+def leader_spells(spark, root):
+    return H.leader_spells(M.daily_metrics_series(_t(spark, root, "count_history")))
+
+
+def audit_ingested_counts(spark, root):
+    return H.audit_ingested_counts(_t(spark, root, "count_history"), _t(spark, root, "venues"), _t(spark, root, "places"),
+                                   _t(spark, root, "categories"))
+
+
 def count_trend_fit(spark, root):
     return TR.count_trend_fit(_t(spark, root, "count_history"))
 

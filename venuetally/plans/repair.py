@@ -1,13 +1,14 @@
-"""Repairs of landed counts: cities that failed, and dates that listings have changed since."""
+"""Repairs of landed data: failed cities, counts that listings have changed since, and leaked keys."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuetally.functions import paths as P
+from venuetally.functions import text as X
 from venuetally.operators import snapshots as S
 from venuetally.operators import venues as V
 from venuetally.plans import fetch
@@ -75,3 +76,35 @@ def restate_snapshots(places: DataFrame, categories: DataFrame, venues: DataFram
     dates = restated.select("snapshot_date").distinct()
     fetch.backfill_snapshots(places, categories, venues.join(dates, "snapshot_date", "left_semi"), landing_root)
     return restated
+
+
+def leaked_keys(files: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every service key in stored text, as its SHA-256, with the files and calls that hold it.
+
+    Keys are counted per file or call first, so that a key found everywhere isn't counted in
+    one task. The keys themselves never leave the tasks.
+    """
+    def found(rows: DataFrame, kind: str, holder: str, time: str, keys: Column) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(holder).cast("string").alias("holder"), F.col(time).alias("time"),
+                           F.explode(F.array_distinct(keys)).alias("key"))
+
+    both = F.concat(X.leaked_keys(F.col("error")), X.leaked_keys(F.col("response")))
+    keys = found(files, "file", "path", "modified_at", X.leaked_keys(F.col("value"))).unionByName(
+        found(responses, "call", "call_id", "called_at", both))
+    return (keys.groupBy(F.sha2("key", 256).alias("key_sha256"), "kind", "holder").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+            .groupBy("key_sha256").agg(F.count_if(F.col("kind") == "file").alias("files"), F.count_if(F.col("kind") == "call").alias("calls"),
+                                       F.min("first").alias("first_seen"), F.max("last").alias("last_seen")))
+
+
+def purge_leaked_keys(files: DataFrame, responses: DataFrame, landing_root: str, call_log: str) -> DataFrame:
+    """Mask the service keys in landed files and the call log; returns ``leaked_keys``.
+
+    Files that hold a key are landed again under their path, others aren't touched. The whole
+    call log is written to ``call_log``.
+    """
+    keys = materialize(leaked_keys(files, responses), "leaked-keys")
+    leaking = files.where(F.size(X.leaked_keys(F.col("value"))) > 0)
+    landing.land_documents(leaking.select("path", X.without_leaked_keys(F.col("value")).alias("value")), landing_root)
+    masked = {c: X.without_leaked_keys(F.col(c)) for c in ("error", "response")}
+    responses.withColumns(masked).write.mode("overwrite").parquet(call_log)
+    return keys
