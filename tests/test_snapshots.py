@@ -199,3 +199,12 @@ def test_decode_categories(spark, odd_files):
     with_bars = cats.unionByName(spark.createDataFrame([(5, "bars", "bar", None)], schemas.CATEGORIES))
     decoded = {(r.city, r.category) for r in S.decode_categories(odd_files, with_bars).collect()}
     assert ("Good", "bars") in decoded
+
+
+def test_documents_too_large_to_parse_have_their_own_reason(spark, monkeypatch):
+    monkeypatch.setattr(J, "LARGEST_DOCUMENT", 20)
+    day = dt.datetime(2025, 1, 1)
+    texts = ["{cut", "{cut" + "x" * 20, '{"A": {"cafes": {"count": "1"}}}']
+    files = spark.createDataFrame([(f"{i}/maps_data/2025-01-01/maps_data.json", day, t) for i, t in enumerate(texts)], schemas.SNAPSHOTS)
+    assert sorted((r.path[0], r.reason) for r in S.snapshot_rejects(files, default_categories(spark)).collect()) == [
+        ("0", "bad_json"), ("1", "too_large")]

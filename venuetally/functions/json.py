@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 _END_JSON = '\n,"\\u0000end"]'
 _END_VALUE = "\u0000end"
 
+# Documents of more bytes don't fit a VARIANT value and so can't be parsed.
+LARGEST_DOCUMENT = 128 << 20
+
 # A clean integer in text: optional white space, optional sign, ASCII digits.
 CLEAN_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 

@@ -222,9 +222,11 @@ def _response_rows(files: DataFrame, categories: DataFrame, with_key_check: bool
         cand = cand.withColumn("key_ok", F.col("key_ns").isNotNull())
     else:
         cand = cand.withColumn("key_ok", F.lit(True))
+    cand = cand.withColumn("too_large", F.octet_length("value") > J.LARGEST_DOCUMENT)
     docs = J.with_document(cand, "value", "doc").drop("value")
     doc_obj = J.as_object(F.col("doc"))
     file_reason = (F.when(~F.col("key_ok"), "bad_key")
+                   .when(F.col("doc").isNull() & F.col("too_large"), "too_large")
                    .when(F.col("doc").isNull(), "bad_json")
                    .when(doc_obj.isNull(), "not_object"))
     docs = docs.select("path", "key_ns", (F.col("doc").isNotNull() & doc_obj.isNotNull()).alias("parsed"),
@@ -269,7 +271,8 @@ def snapshot_rejects(files: DataFrame, categories: DataFrame) -> DataFrame:
     """What flattening cannot use: one reason per rejected file, city or response.
 
     A file is rejected whole for an invalid time key, text that is not one
-    JSON value, or a value that is not an object. Otherwise each failed city
+    JSON value ("too_large" if it has too many bytes to be parsed), or a value
+    that is not an object. Otherwise each failed city
     is rejected (error text masked), and each known-label response of a
     usable city that yields no count ("bad_count" when a count or a first
     insights element is there but unusable, else "no_count").
