@@ -162,6 +162,8 @@ def test_landing_round_trip(spark, tmp_dir):
     assert sorted(landing.read_documents(written, f"{tmp_dir}/landing").collect()) == sorted(docs.collect())
     back = {r.path: r.value for r in landing.read_landing(spark, f"{tmp_dir}/landing").collect()}
     assert back == {r.path: r.value for r in docs.collect()}
+    empty = landing.land_documents(spark.createDataFrame([("empty.json", "")], "path string, value string"), f"{tmp_dir}/empty")
+    assert empty.count() == 1 == landing.read_landing(spark, f"{tmp_dir}/empty").count()
     landing.land_documents(docs.limit(1).selectExpr("path", "'{}' AS value"), f"{tmp_dir}/landing")
     back = {r.path: r.value for r in landing.read_landing(spark, f"{tmp_dir}/landing").collect()}
     assert back["shard-1/maps_data/2025-08-01/maps_data.json"] == "{}" and len(back) == 3

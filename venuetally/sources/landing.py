@@ -62,7 +62,8 @@ def land_documents(docs: DataFrame, root: str) -> DataFrame:
 
     Tasks write the files themselves, each under a hidden name first and then in one step
     under its own, so that readers never see half a file and a task that is run again
-    writes the same file. A file already at a path is replaced. Paths must be unique.
+    writes the same file. A file already at a path is replaced. Paths must be unique. An
+    empty document is written as a line end, as Spark's readers leave out empty files.
     """
     uri = files.qualified(docs.sparkSession, root)
 
@@ -74,7 +75,7 @@ def land_documents(docs: DataFrame, root: str) -> DataFrame:
                 store.create_dir(parent, recursive=True)
                 draft = f"{parent}/_{name}.{uuid.uuid4().hex[:12]}"
                 with store.open_output_stream(draft) as out:
-                    out.write((value or "").encode())
+                    out.write((value or "\n").encode())
                 store.move(draft, f"{parent}/{name}")
             yield batch.select(["path"])
 
