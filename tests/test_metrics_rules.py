@@ -17,6 +17,7 @@ from venuetally.operators import ranking
 from venuetally.operators import reports as R
 from venuetally.operators import trends as TR
 from venuetally.operators.ranking import previous_points, rank_desc
+from venuetally.plans import serve
 
 DAY = 86_400_000_000_000
 
@@ -202,3 +203,15 @@ def test_dashboard_views_after_export(spark, tmp_dir):
     assert spark.table("quality_share_analysis").count() == 2
     assert [tuple(r) for r in spark.table("venue_scale_comparison").collect()] == [
         ("A", "Cafes", 10), ("B", "Restaurants", 8)]
+
+
+def test_a_failed_export_keeps_the_copy_before(spark, tmp_dir):
+    path = f"{tmp_dir}/serving"
+    good = spark.createDataFrame([("A", "cafe", 1, 10, 5, 50.0, None, "Cafe", 1)], schemas.METRICS)
+    serve.export_metrics(good, path)
+    bad = good.withColumn("city", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        serve.export_metrics(bad, path)
+    assert [r.city for r in spark.read.parquet(path).collect()] == ["A"]
+    serve.export_metrics(good.withColumn("city", F.lit("B")), path)
+    assert [r.city for r in spark.read.parquet(path).collect()] == ["B"]

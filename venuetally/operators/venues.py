@@ -27,21 +27,21 @@ def clean_type(c):
     return F.lower(F.trim(c, F.lit(WHITE_SPACE)))
 
 
-def latest_listings(venues: DataFrame) -> DataFrame:
-    """One current row per (venue, listing date).
+def newest_deliveries(venues: DataFrame) -> DataFrame:
+    """The delivered row that counts for each (venue, listing date), as it was delivered.
 
     The latest delivery wins; among rows delivered at the same time the
     higher rating (NULL lowest), then the smaller name (then more rating
-    counts, region and type, so the choice is deterministic).
+    counts, region, type and types, so the choice is deterministic and a
+    chosen row can meet later deliveries again).
 
     Written as an aggregation (``min_by`` over an ordering key) rather than a
     window, so repeated copies of a row collapse map-side before the shuffle
     on (venue_id, snapshot_date) and no group of copies lands in one task.
     """
-    row = F.struct("place_id", "name", clean_type(F.col("place_type")).alias("place_type"), "types",
-                   "rating", "rating_count", "updated_at")
+    row = F.struct("place_id", "name", "place_type", "types", "rating", "rating_count", "updated_at")
     # Smallest key = preferred row: newest delivery, best rating (NULL last),
-    # smallest name, most rating counts (NULL last), then region and type.
+    # smallest name, most rating counts (NULL last), then region, type and types.
     key = F.struct(
         (-F.unix_micros("updated_at")).alias("k1"),
         F.coalesce(-F.col("rating"), F.lit(float("inf"))).alias("k2"),
@@ -49,10 +49,15 @@ def latest_listings(venues: DataFrame) -> DataFrame:
         F.coalesce(-F.col("rating_count").cast("long"), F.lit(2 ** 62)).alias("k4"),
         F.col("place_id").alias("k5"),
         F.col("place_type").alias("k6"),
+        F.col("types").alias("k7"),
     )
-    return (venues.groupBy("venue_id", "snapshot_date").agg(F.min_by(row, key).alias("r"))
-            .select("venue_id", "snapshot_date", "r.place_id", "r.name", "r.place_type", "r.types",
-                    "r.rating", "r.rating_count", "r.updated_at"))
+    return venues.groupBy("venue_id", "snapshot_date").agg(F.min_by(row, key).alias("r")).select(
+        "venue_id", "snapshot_date", "r.*")
+
+
+def latest_listings(venues: DataFrame) -> DataFrame:
+    """One current row per (venue, listing date), its type trimmed and in lower case."""
+    return newest_deliveries(venues).withColumn("place_type", clean_type(F.col("place_type")))
 
 
 def venue_counts(venues: DataFrame, places: DataFrame, categories: DataFrame) -> DataFrame:

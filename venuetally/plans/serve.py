@@ -3,11 +3,14 @@ dashboard datasets, plus loading the history into the session catalog."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from venuetally import schemas
 from venuetally.operators import reports
 from venuetally.operators.metrics import ordered_metrics
+from venuetally.sources import files
 
 
 def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
@@ -16,6 +19,17 @@ def write_metrics(metrics: DataFrame, path: str) -> DataFrame:
     return metrics.sparkSession.read.schema(schemas.METRICS).parquet(path)
 
 
+def _replace_copy(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` beside ``path`` and switch once they are complete.
+
+    A run that stops midway leaves the earlier copy: at ``path``, or beside it if it stops
+    within the switch. Earlier copies stay beside it as ``<path>.before-<id>`` and may be deleted.
+    """
+    draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(draft)
+    files.switch_folder(rows.sparkSession, draft, path.rstrip("/"))
+
+
 def export_metrics(metrics: DataFrame, out_path: str, summary_path: str | None = None) -> DataFrame:
     """Replace the serving copy with the nine export columns in dashboard order.
 
@@ -23,11 +37,11 @@ def export_metrics(metrics: DataFrame, out_path: str, summary_path: str | None =
     schema. Returns the rows read back, in dashboard order.
     """
     ordered = ordered_metrics(metrics).select(*schemas.EXPORT_COLUMNS)
-    ordered.write.mode("overwrite").parquet(out_path)
+    _replace_copy(ordered, out_path)
     spark = metrics.sparkSession
     exported = spark.read.schema(schemas.EXPORT).parquet(out_path)
     if summary_path:
-        reports.export_summary(exported).write.mode("overwrite").parquet(summary_path)
+        _replace_copy(reports.export_summary(exported), summary_path)
     return ordered_metrics(exported).select(*schemas.EXPORT_COLUMNS)
 
 

@@ -67,6 +67,16 @@ HISTORY_STORE = T.StructType(HISTORY.fields + [
     T.StructField("run", T.StringType()),
 ])
 
+# Periods in which a venue stayed the same, with the rest of each date's delivered row.
+PERIODS = T.StructType([
+    T.StructField("venue_id", T.LongType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+    *(VENUES[c] for c in ("place_id", "name", "place_type", "types", "rating")),
+    T.StructField("deliveries", T.ArrayType(T.StructType([VENUES[c] for c in (
+        "snapshot_date", "updated_at", "rating_count", "place_type")]))),
+])
+
 METRICS = T.StructType([
     T.StructField("city", T.StringType()),
     T.StructField("place_type", T.StringType()),

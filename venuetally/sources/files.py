@@ -47,6 +47,22 @@ def move(spark: SparkSession, src: str, dest: str) -> None:
     context.rename(s, d, options)
 
 
+def switch_folder(spark: SparkSession, draft: str, path: str) -> str | None:
+    """Put folder ``draft`` in the place of ``path``. Returns where the folder that was there is now, if any."""
+    fs, p = _fs(spark, path)
+    earlier = None
+    if fs.exists(p):
+        earlier = f"{path}.before-{uuid.uuid4().hex[:12]}"
+        _rename(fs, p, _path(spark, earlier))
+    _rename(fs, _path(spark, draft), p)
+    return earlier
+
+
+def _rename(fs, src, dest) -> None:
+    if not fs.rename(src, dest):
+        raise OSError(f"could not move {src.toString()} to {dest.toString()}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small text file."""
     fs, p = _fs(spark, path)

@@ -1,11 +1,11 @@
 """Venue counts kept current as listing rows stream in, late rows included.
 
-Listing rows are stored by listing date and micro-batch; after each
-micro-batch the counts of the dates it touched are recomputed from the
-stored rows of those dates only (partition pruning) and replace those date
-partitions of the counts table. There is no watermark: a row 90 days late
-still lands in its date, and a row delivered twice still counts once,
-because counting is over distinct venues.
+Listing rows are stored by listing date and micro-batch. After each
+micro-batch the regions it touched are counted anew, for the touched dates
+only, and stored under the micro-batch; readers take the newest count of each
+region and date. A retried micro-batch replaces what it stored before. There is
+no watermark: a row 90 days late still lands in its date, and a row delivered
+twice still counts once, because counting is over distinct venues.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from venuetally.sources import stores
 LISTING_COLUMNS = ["venue_id", "snapshot_date", "place_id", "types", "rating"]
 
 # Stored listing rows (partitioned by listing date and micro-batch) and the
-# counts table (partitioned by listing date).
+# counts (partitioned by micro-batch).
 LISTINGS_STORE = T.StructType([
     T.StructField("venue_id", T.LongType()),
     T.StructField("place_id", T.StringType()),
@@ -38,6 +38,7 @@ COUNTS_STORE = T.StructType([
     T.StructField("rating_filter", T.DoubleType()),
     T.StructField("count", T.LongType()),
     T.StructField("snapshot_date", T.DateType()),
+    T.StructField("epoch", T.LongType()),
 ])
 
 
@@ -50,14 +51,16 @@ def start_venue_counts_stream(venues: DataFrame, places: DataFrame, categories:
         rows = batch.select(*LISTING_COLUMNS).withColumn("epoch", F.lit(epoch).cast("long"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date", "epoch").parquet(listings_store))
-        # The touched dates: at most one per calendar day in the micro-batch.
-        dates = [r[0] for r in rows.select("snapshot_date").distinct().collect() if r[0] is not None]
+        stored = spark.read.schema(LISTINGS_STORE).parquet(listings_store)
+        touched = stored.where(F.col("epoch") == epoch).select("snapshot_date", "place_id").distinct()
+        # At most one date for each day, so that only their folders are read.
+        dates = [r[0] for r in touched.select("snapshot_date").distinct().collect() if r[0] is not None]
         if not dates:
             return
-        stored = (spark.read.schema(LISTINGS_STORE).parquet(listings_store)
-                  .where(F.col("snapshot_date").isin(dates)))
-        counts = venue_counts(stored, places, categories)
-        stores.append_rows(counts, counts_store, "snapshot_date")
+        stored = (stored.where(F.col("snapshot_date").isin(dates))
+                  .join(touched, ["snapshot_date", "place_id"], "left_semi"))
+        counts = venue_counts(stored, places, categories).withColumn("epoch", F.lit(epoch).cast("long"))
+        stores.append_rows(counts, counts_store, "epoch")
 
     writer = (venues.writeStream.queryName("venue_counts_stream").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
@@ -67,6 +70,8 @@ def start_venue_counts_stream(venues: DataFrame, places: DataFrame, categories:
 
 
 def read_counts(spark, counts_store: str) -> DataFrame:
+    newest = F.max_by(F.struct("city", "place_type", "rating_filter", "count"), "epoch").alias("newest")
     return (spark.read.schema(COUNTS_STORE).parquet(counts_store)
-            .select("snapshot_date", "place_id", "city", "category", "place_type", "rating_filter",
-                    F.col("count").cast("long").alias("count")))
+            .groupBy("snapshot_date", "place_id", "category").agg(newest)
+            .select("snapshot_date", "place_id", "newest.city", "category", "newest.place_type", "newest.rating_filter",
+                    F.col("newest.count").alias("count")))
