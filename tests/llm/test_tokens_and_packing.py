@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from venuetally.llm import packing, piece_transducer, sharding, token_records
+from venuetally.llm import packing, piece_transducer, sharding, token_records, tokens
 from venuetally.llm.tokens import TextEncoder, encoder, tokenizer_file
 
 PARTS = ["a", "B", "the", "thing", "é", "é", " ", "  ", "\n", "'s", "ß", "İ", "Σ", "<|endoftext|>", "\x1c", "\x85", "日本",
@@ -178,3 +178,14 @@ def test_lines_without_spaces_are_not_cached():
     line = "这是一个没有空格的句子" * 200
     assert encode.encode(f"short {line} words") == b"".join(map(encode.encode, ("short", line, "words")))
     assert set(encode.words) == {"short", "words"}
+
+
+def test_word_cache_is_bounded_and_keeps_frequent_words(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
+    computed = Counter()
+    cache = tokens.WordCache(lambda word: computed.update([word]) or len(word))
+    for i in range(200):
+        assert cache["often"] == 5 and cache[f"once {i}"] == len(f"once {i}")
+        assert cache["long" * 50] == 200
+        assert len(cache) <= 10 and len(cache.earlier) <= 10
+    assert computed["often"] == 1 and "long" * 50 not in cache

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuetally.llm import common
-from venuetally.llm.tokens import LONGEST_CACHED
+from venuetally.llm.tokens import WordCache
 
 # n-grams are hashed to 2 ** HASH_BITS weights.
 HASH_BITS = 18
@@ -34,9 +34,6 @@ PASSES = 4
 
 THRESHOLD = 0.7
 
-# Words whose hashes a Python worker keeps.
-CACHED_WORDS = 500_000
-
 REPEATED = np.uint64(zlib.crc32(b"repeated word"))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 RUNS = re.compile(r"(.)\1+")
@@ -51,20 +48,13 @@ def shape(word: str) -> str:
     return RUNS.sub(r"\1", word)
 
 
-class _Hashes(dict):
-    """For each word the hash of its shape and, in the lower half, its own."""
-
-    def __missing__(self, word: str) -> int:
-        raw = word.encode("utf-8", "surrogatepass")
-        value = zlib.crc32(shape(word).encode("utf-8", "surrogatepass")) << 32 | zlib.crc32(raw)
-        if len(word) <= LONGEST_CACHED:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = value
-        return value
+def word_hashes(word: str) -> int:
+    """The hash of a word's shape and, in the lower half, its own."""
+    own, of_shape = (zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in (word, shape(word)))
+    return of_shape << 32 | own
 
 
-HASHES = _Hashes()
+HASHES = WordCache(word_hashes)
 
 
 def features(text: str | None) -> list[np.ndarray]:

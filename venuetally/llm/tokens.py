@@ -17,9 +17,10 @@ from collections.abc import Callable
 import numpy as np
 import regex
 
-# Words kept by each of the two caches of a Python worker; full caches start anew.
+# Words after which a cache drops those not used lately. Python workers live on from stage
+# to stage with all their caches, so these are kept small.
 # Longer words, such as lines of a text without spaces, seldom repeat and aren't kept.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 50
 
 # Id that ends each document.
@@ -39,17 +40,25 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Cache(dict):
-    """A dict that computes missing values, keeps those of short keys and empties itself when full."""
+class WordCache(dict):
+    """A dict that computes missing values and keeps those of short keys.
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    When it is full, its words become the earlier ones, which are dropped when it is full
+    again unless they were used since. So frequent words stay.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes | int]):
         super().__init__()
         self.compute = compute
+        self.earlier: dict[str, bytes | int] = {}
 
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
+    def __missing__(self, key: str) -> bytes | int:
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
+                self.earlier = self.copy()
                 self.clear()
             self[key] = value
         return value
@@ -75,8 +84,8 @@ class TextEncoder:
         self.split = self._word_pattern(spec)
         self.letters = _byte_letters()
         self.added = [t["content"] for t in spec["added_tokens"]]
-        self.runs = _Cache(self._run)
-        self.words = _Cache(self._word)
+        self.runs = WordCache(self._run)
+        self.words = WordCache(self._word)
 
     @staticmethod
     def _word_pattern(spec: dict) -> regex.Pattern | None:
