@@ -24,6 +24,10 @@ from venuetally.sources import files
 # Spark's default of a week would drop files that arrive with old dates.
 MAX_FILE_AGE = "36500d"
 
+# Bytes of landed files that a stream takes at once. Documents are small and each
+# micro-batch has fixed costs, so the number of files is not what bounds one.
+BATCH_BYTES = 1 << 30
+
 # Schema of Spark's binary file source, declared for streaming reads.
 BINARY_FILE = T.StructType([
     T.StructField("path", T.StringType()),
@@ -49,11 +53,14 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """The landing area as a stream: each new file arrives once."""
+    """The landing area as a stream: each new file arrives once.
+
+    A micro-batch takes up to ``BATCH_BYTES`` of new files, or ``max_files`` if given.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
               .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = (reader.option("maxFilesPerTrigger", max_files) if max_files
+              else reader.option("maxBytesPerTrigger", BATCH_BYTES))
     return as_snapshots(reader.load(root), files.qualified(spark, root))
 
 
