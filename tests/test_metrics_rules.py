@@ -215,3 +215,14 @@ def test_a_failed_export_keeps_the_copy_before(spark, tmp_dir):
     assert [r.city for r in spark.read.parquet(path).collect()] == ["A"]
     serve.export_metrics(good.withColumn("city", F.lit("B")), path)
     assert [r.city for r in spark.read.parquet(path).collect()] == ["B"]
+
+
+def test_daily_leaders_are_the_rows_of_rank_one(spark):
+    day = 86_400 * 10 ** 9
+    rows = [(d * day, city, kind, least, count) for d, city, kind, total, top in [
+        (1, "A", "cafe", 10, 5), (1, "B", "cafe", 4, 2), (1, "C", "cafe", 9, 1), (3, "C", "cafe", 9, 8),
+        (2, "A", None, 3, 0), (4, "B", None, 3, 1)] for least, count in ((None, total), (4.5, top))]
+    h = spark.createDataFrame(rows, schemas.HISTORY)
+    every = [tuple(r) for r in M.daily_metrics_series(h).collect() if r.excellence_rank == 1]
+    leaders = [tuple(r) for r in M.daily_metrics_series(h, leaders_only=True).collect()]
+    assert len(every) > 5 and sorted(leaders, key=repr) == sorted(every, key=repr)
