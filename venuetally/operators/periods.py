@@ -18,7 +18,8 @@ def listing_periods(venues: DataFrame) -> DataFrame:
     date without the venue ends its period. ``deliveries`` keeps, for each date, what the
     period leaves out of the delivered row; ``delivered_rows`` restores the rows from it.
     """
-    listings = (newest_deliveries(venues)
+    # Dealt out by venue once, the rows stay where they are in all steps below.
+    listings = (newest_deliveries(venues.repartition("venue_id"))
                 .withColumn("delivery", F.struct("snapshot_date", "updated_at", "rating_count", "place_type"))
                 .withColumn("place_type", clean_type(F.col("place_type"))))
     # One row for each listing date.
@@ -28,7 +29,7 @@ def listing_periods(venues: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("venue_id").orderBy("snapshot_date")
     state = F.struct(*COMPARED)
     goes_on = (F.lag("snapshot_date").over(by_date) == F.col("date_before")) & F.lag(state).over(by_date).eqNullSafe(state)
-    return (listings.join(dates, "snapshot_date")
+    return (listings.join(F.broadcast(dates), "snapshot_date")
             .withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
             .withColumn("period", F.sum("starts").over(by_date))
             .groupBy("venue_id", "period")

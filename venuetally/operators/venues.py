@@ -35,11 +35,10 @@ def newest_deliveries(venues: DataFrame) -> DataFrame:
     counts, region, type and types, so the choice is deterministic and a
     chosen row can meet later deliveries again).
 
-    Written as an aggregation (``min_by`` over an ordering key) rather than a
+    Written as an aggregation (the least ordering key, which holds the whole row) rather than a
     window, so repeated copies of a row collapse map-side before the shuffle
     on (venue_id, snapshot_date) and no group of copies lands in one task.
     """
-    row = F.struct("place_id", "name", "place_type", "types", "rating", "rating_count", "updated_at")
     # Smallest key = preferred row: newest delivery, best rating (NULL last),
     # smallest name, most rating counts (NULL last), then region, type and types.
     key = F.struct(
@@ -50,9 +49,13 @@ def newest_deliveries(venues: DataFrame) -> DataFrame:
         F.col("place_id").alias("k5"),
         F.col("place_type").alias("k6"),
         F.col("types").alias("k7"),
+        F.col("rating").alias("k8"),
+        F.col("rating_count").alias("k9"),
     )
-    return venues.groupBy("venue_id", "snapshot_date").agg(F.min_by(row, key).alias("r")).select(
-        "venue_id", "snapshot_date", "r.*")
+    return venues.groupBy("venue_id", "snapshot_date").agg(F.min(key).alias("r")).select(
+        "venue_id", "snapshot_date", F.col("r.k5").alias("place_id"), F.col("r.k3").alias("name"),
+        F.col("r.k6").alias("place_type"), F.col("r.k7").alias("types"), F.col("r.k8").alias("rating"),
+        F.col("r.k9").alias("rating_count"), F.timestamp_micros(-F.col("r.k1")).alias("updated_at"))
 
 
 def latest_listings(venues: DataFrame) -> DataFrame:
