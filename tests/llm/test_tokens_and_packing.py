@@ -189,3 +189,9 @@ def test_word_cache_is_bounded_and_keeps_frequent_words(monkeypatch):
         assert cache["long" * 50] == 200
         assert len(cache) <= 10 and len(cache.earlier) <= 10
     assert computed["often"] == 1 and "long" * 50 not in cache
+
+
+def test_a_word_is_kept_once_whatever_surrounds_it():
+    encode = TextEncoder(tokenizer_file())
+    encode.encode("Harbour (harbour) harbour, HARBOUR")
+    assert "harbour" in encode.words and "harbour" not in encode.runs

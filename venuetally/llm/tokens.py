@@ -20,7 +20,7 @@ import regex
 # Words after which a cache drops those not used lately. Python workers live on from stage
 # to stage with all their caches, so these are kept small.
 # Longer words, such as lines of a text without spaces, seldom repeat and aren't kept.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 LONGEST_CACHED = 50
 
 # Id that ends each document.
@@ -106,7 +106,7 @@ class TextEncoder:
         return np.array(ids, dtype="<u4").tobytes()
 
     def _run(self, run: str) -> bytes:
-        """Ids of letters, of a digit or of signs, as they stand in a word."""
+        """Ids of letters, of a digit or of signs in lower case, as they stand in a word."""
         if not run.isascii():
             run = "".join(map(self.letters.get, run.encode()))
         return array("I", [t.id for t in self.tokenizer.model.tokenize(run)]).tobytes()
@@ -114,9 +114,10 @@ class TextEncoder:
     def _word(self, word: str) -> bytes:
         low = word.lower()
         if low.isalpha() and max(max(word), max(low)) <= LAST_PLAIN:
-            return self.runs[low]
+            return self._run(low) if word == low else self.words[low]
         if PLAIN.fullmatch(word) and PLAIN.fullmatch(low) and not any(a in word for a in self.added):
-            return b"".join(map(self.runs.__getitem__, self.split.findall(low)))
+            # Letters are words too, so each word is kept once, whatever signs surround it.
+            return b"".join([self.words[r] if r.isalpha() else self.runs[r] for r in self.split.findall(low)])
         return self._whole(word) if word else b""
 
     def encode(self, text: str) -> bytes:
