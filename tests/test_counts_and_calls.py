@@ -12,6 +12,7 @@ from venuetally.operators import responses as Q
 from venuetally.operators import venues as V
 from venuetally.plans import fetch
 from venuetally.sources.tables import default_categories
+from venuetally.streaming import counts as stream_counts
 
 D1, D2 = dt.date(2025, 3, 1), dt.date(2025, 3, 15)
 U = dt.datetime(2025, 3, 2, 10, 0)
@@ -65,6 +66,24 @@ def _cats():
     return [(pos, label, ptype, rf) for pos, label, ptype, rf in schemas.DEFAULT_CATEGORIES]
 
 
+def test_counts_stream_stores_a_region_and_date_once(spark, tmp_dir):
+    # A second type for a category, and one without a type that is listed.
+    kinds = default_categories(spark).union(spark.createDataFrame(
+        [(8, "cafes", "bar", None), (9, "parks", "park", 4.0)], schemas.CATEGORIES))
+    for rows in (VENUE_ROWS[:2], VENUE_ROWS[2:5], VENUE_ROWS[5:]):
+        _venues(spark, rows).write.mode("append").parquet(f"{tmp_dir}/incoming")
+        stream_counts.start_venue_counts_stream(
+            spark.readStream.schema(schemas.VENUES).parquet(f"{tmp_dir}/incoming"), _places(spark), kinds,
+            f"{tmp_dir}/listings", f"{tmp_dir}/counts", f"{tmp_dir}/checkpoint").awaitTermination()
+    keys = ["snapshot_date", "place_id", "category"]
+    want = {tuple(r[k] for k in keys): r["count"] for r in V.venue_counts(_venues(spark, VENUE_ROWS), _places(spark), kinds).collect()}
+    got = stream_counts.read_counts(spark, f"{tmp_dir}/counts").collect()
+    assert {tuple(r[k] for k in keys): r["count"] for r in got} == want and len(got) == len(want)
+    assert want[(D1, "p1", "cafes")] == 3
+    # (D1, p1) came in two micro-batches, (D1, p2) and (D2, p3) in one.
+    assert spark.read.parquet(f"{tmp_dir}/counts").count() == 4
+
+
 def test_latest_listings(spark):
     rows = {(r.venue_id, r.snapshot_date): r for r in V.latest_listings(_venues(spark, VENUE_ROWS)).collect()}
     assert len(rows) == 6
